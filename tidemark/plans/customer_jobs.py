@@ -192,3 +192,17 @@ def unmatched_city_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_staging_distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.approx_distinct_values(_feed(spark, source_dir)[0])
+
+
+# ---- identity
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from .identity import identity_clusters
+
+    return identity_clusters(_feed(spark, source_dir)[0])
+
+
+def fuzzy_customer_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    from .identity import fuzzy_duplicates
+
+    return fuzzy_duplicates(_feed(spark, source_dir)[0])

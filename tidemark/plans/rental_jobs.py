@@ -154,3 +154,9 @@ def approx_rental_hours_quantiles(spark, source_dir):
 def approx_top_films(spark, source_dir):
     db = _db(spark, source_dir)
     return R.top_films_by_share(db["rental"], db["inventory"])
+
+
+def register_sql_api(spark, source_dir):
+    from .sql_api import sql_api_catalog
+
+    return sql_api_catalog(spark, _db(spark, source_dir))
