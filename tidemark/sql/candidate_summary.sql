@@ -1,0 +1,8 @@
+WITH
+-- include: customer_candidates
+SELECT count(*) AS candidate_count,
+  count(*) FILTER (WHERE first_name_clean IS NOT NULL AND last_name_clean IS NOT NULL AND email IS NOT NULL
+    AND phone IS NOT NULL AND age IS NOT NULL AND order_date IS NOT NULL AND product_id IS NOT NULL
+    AND quantity IS NOT NULL AND unit_price IS NOT NULL) AS valid_candidate_count,
+  count(*) FILTER (WHERE rn > 1) AS duplicate_candidate_count
+FROM enriched
