@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of letters/digits and runs of anything else, in order.
-_WORD_OR_GAP = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
-
-
 def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -30,18 +26,17 @@ def digits_only(c) -> Column:
 
 
 def capitalize_words(c) -> Column:
-    """Lower-case, then upper-case the first character of every run of letters/digits.
+    """Lower-case, then capitalise the first character of every run of letters/digits.
 
     ``anne-marie o'neil`` becomes ``Anne-Marie O'Neil``: a new word starts after any
-    character that is neither a letter nor a digit (unlike ``initcap``, which only
-    starts words after white space).
+    character that is neither a letter nor a digit.  ``initcap`` alone only starts
+    words after a space, so a space is put after every such character, ``initcap``
+    runs, and the added spaces are taken out again -- all JVM-side string
+    functions, no per-element lambdas.  (``initcap`` uses title case, which differs
+    from upper case only for the three Unicode digraph letters such as ``ǆ``.)
     """
-    parts = F.regexp_extract_all(F.lower(col_(c)), F.lit(_WORD_OR_GAP), 0)
-    capped = F.transform(
-        parts,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)),
-    )
-    return F.when(col_(c).isNotNull(), F.array_join(capped, ""))
+    spaced = F.regexp_replace(F.lower(col_(c)), r"([^\p{L}\p{N}])", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"([^\p{L}\p{N}]) ", "$1")
 
 
 def capitalize_first(c) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from ..functions import cleaning as C
 from ..functions.text import trim_spaces
 from ..operators.ordering import number_rows
+from ..operators.partitioning import spread_if_narrow
 from ..sources.tables import write_table
 
 RAW_COLUMNS = (
@@ -131,7 +132,7 @@ def build_candidates(staging: DataFrame, aliases: DataFrame) -> DataFrame:
     The raw columns stay on the row so quarantine can emit the raw record without
     joining back to staging.
     """
-    cleaned = C.standardize_city(cleaned_fields(staging), "city_raw", aliases)
+    cleaned = C.standardize_city(cleaned_fields(spread_if_narrow(staging)), "city_raw", aliases)
     return rank_duplicates(cleaned)
 
 
