@@ -8,10 +8,14 @@ a newer invalid row still displaces an older valid one.  The published table is
 the valid part of that state, so after the last delivery it holds exactly the
 rows a full run accepts.
 
-Each delivery writes a new state version, then a commit marker naming the
-delivery, then moves the ``_current`` pointer.  A restarted run reads the commit
-markers and continues with the first delivery that has none; a delivery whose
-marker exists is never applied again.
+Storage is log-structured, so committing a delivery costs work in proportion to
+the delivery, not to the table: each delivery's best row per key is stored once
+(cleaned in one pass for all deliveries), a commit marker makes it part of the
+table atomically, and every ``compact_every`` deliveries the committed deltas are
+folded into a new base version (written, then pointed to).  The table as of the
+last commit is the base plus the committed deltas after it, reduced per key --
+a partial aggregate.  A restarted run reads the markers and continues with the
+first uncommitted delivery; a committed delivery is never applied again.
 """
 
 from __future__ import annotations
@@ -72,8 +76,31 @@ def prepare_deliveries(staging: DataFrame, aliases: DataFrame, path: str) -> lis
     return [r.pos for r in order.select("pos").orderBy("pos").collect()]
 
 
+def _committed(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(m) for m in list_dir(spark, f"{root}/_commits") if m.isdigit())
+
+
+def current_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """Base version plus committed deltas after it, reduced per key."""
+    committed = _committed(spark, root)
+    base = read_text_file(spark, f"{root}/_base")
+    base_upto = -1
+    parts = []
+    if base is not None:
+        path, upto = base.split("\n")
+        base_upto = int(upto)
+        parts.append(spark.read.parquet(path).select(*STATE_COLUMNS))
+    delta_paths = [f"{root}/deliveries/pos={p}" for p in committed if p > base_upto]
+    if delta_paths:
+        parts.append(spark.read.parquet(*delta_paths).select(*STATE_COLUMNS))
+    if not parts:
+        return None
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _ranked_best(merged)
+
+
 def upsert_deliveries(spark: SparkSession, staging: DataFrame, aliases: DataFrame, root: str,
-                      stop_after: int | None = None) -> DataFrame:
+                      stop_after: int | None = None, compact_every: int = 16) -> DataFrame:
     """Apply every uncommitted delivery in order; returns the published table.
 
     ``stop_after`` (optional) stops after that many deliveries in this call, as a
@@ -84,22 +111,31 @@ def upsert_deliveries(spark: SparkSession, staging: DataFrame, aliases: DataFram
         positions = prepare_deliveries(staging, aliases, prepared)
         write_text_file(spark, f"{prepared}/_ready", ",".join(map(str, positions)))
     positions = [int(p) for p in read_text_file(spark, f"{prepared}/_ready").split(",") if p]
-    done = set(list_dir(spark, f"{root}/_commits"))
+    done = set(_committed(spark, root))
     applied = 0
     for pos in positions:
-        marker = f"{pos:08d}"
-        if marker in done:
+        if pos in done:
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        current = read_text_file(spark, f"{root}/_current")
-        incoming = spark.read.parquet(f"{prepared}/pos={pos}").select(*STATE_COLUMNS)
-        merged = incoming if current is None else spark.read.parquet(current).unionByName(incoming)
-        state_path = f"{root}/state/v={marker}"
-        _ranked_best(merged).write.parquet(state_path)
-        write_text_file(spark, f"{root}/_commits/{marker}", str(pos))
-        write_text_file(spark, f"{root}/_current", state_path)
+        write_text_file(spark, f"{root}/_commits/{pos:08d}", str(pos))
         applied += 1
-    current = read_text_file(spark, f"{root}/_current")
-    table = published(spark.read.parquet(current))
-    return write_table(table, f"{root}/published/{current.rsplit('=', 1)[-1]}")
+        if applied % compact_every == 0:
+            compact(spark, root)
+    compact(spark, root)
+    state = current_state(spark, root)
+    upto = _committed(spark, root)[-1]
+    return write_table(published(state), f"{root}/published/upto={upto}")
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Fold the committed deltas into a new base version, then point to it."""
+    committed = _committed(spark, root)
+    if not committed:
+        return
+    base = read_text_file(spark, f"{root}/_base")
+    if base is not None and int(base.split("\n")[1]) == committed[-1]:
+        return
+    path = f"{root}/base/upto={committed[-1]}"
+    current_state(spark, root).write.mode("overwrite").parquet(path)
+    write_text_file(spark, f"{root}/_base", f"{path}\n{committed[-1]}")
