@@ -96,3 +96,25 @@ def test_apply_updates_stamps_unchanged_rows(spark):
     now = dt.datetime(2026, 10, 1)
     got = {r.id: (r.email, r.last_update, r.updated) for r in apply_updates(df, upd, "id", now).collect()}
     assert got == {1: ("a", now, True), 2: ("b", now, True), 3: (None, t, False)}
+
+
+def test_table_as_of_applies_changes_and_deletes(spark):
+    from tidemark.operators.latest import table_as_of
+
+    t = dt.datetime
+    base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
+    changes = spark.createDataFrame([
+        (1, "a2", "U", t(2024, 1, 2), 1), (2, None, "D", t(2024, 1, 3), 2), (4, "d", "I", t(2024, 1, 4), 3),
+        (1, "a3", "U", t(2024, 1, 9), 4), (3, "c2", "U", t(2024, 1, 2), 5), (3, "c3", "U", t(2024, 1, 2), 6)],
+        "k long, v string, op string, changed_at timestamp, seq long")
+    got = sorted(tuple(r) for r in table_as_of(base, changes, "k", t(2024, 1, 5)).collect())
+    assert got == [(1, "a2"), (3, "c3"), (4, "d")]
+
+
+def test_group_concat(spark):
+    from tidemark.functions.text import group_concat, group_concat_distinct
+
+    df = spark.createDataFrame([(1, "b"), (1, "a"), (1, "b"), (1, None), (2, None)], "g int, v string")
+    got = {r.g: (r.c, r.d) for r in df.groupBy("g").agg(group_concat("v").alias("c"),
+                                                         group_concat_distinct("v").alias("d")).collect()}
+    assert got == {1: ("a, b, b", "a, b"), 2: (None, None)}

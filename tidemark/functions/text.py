@@ -53,3 +53,14 @@ def sorted_join(values: Column, sep: str = ", ") -> Column:
 def ts_text(c) -> Column:
     """Timestamp as ``yyyy-MM-dd HH:mm:ss.ffffff`` (fixed six fraction digits)."""
     return F.date_format(col_(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+
+def group_concat(c, sep: str = ", ") -> Column:
+    """Aggregate: non-NULL strings of a group sorted in binary order and joined by
+    ``sep``; NULL when the group has none."""
+    return sorted_join(F.collect_list(col_(c)), sep)
+
+
+def group_concat_distinct(c, sep: str = ", ") -> Column:
+    """Aggregate: like :func:`group_concat` over the distinct values."""
+    return sorted_join(F.collect_set(col_(c)), sep)

@@ -31,3 +31,26 @@ def upsert_latest(current: DataFrame | None, updates: DataFrame, key, version: s
 def as_of(df: DataFrame, key, version: str, moment) -> DataFrame:
     """The state of a versioned feed at ``moment``: rows written later are ignored."""
     return latest_per_key(df.where(F.col(version) <= F.lit(moment)), key, version)
+
+
+def table_as_of(base: DataFrame, changes: DataFrame, key, moment, time_col: str = "changed_at",
+                seq_col: str = "seq", op_col: str = "op", delete_op: str = "D") -> DataFrame:
+    """Rebuild a table at ``moment`` from a base snapshot and a change table.
+
+    ``changes`` has the table's columns plus ``op_col`` (insert/update/delete),
+    ``time_col`` and ``seq_col``.  Changes up to ``moment`` are applied over the
+    base: per key the latest change by (time, sequence) wins, and a key whose
+    latest change is a delete is dropped.  Base rows rank before every change.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    cols = base.columns
+    b = base.select(*cols, F.lit(None).cast("string").alias("_op"),
+                    F.lit(None).cast(changes.schema[time_col].dataType).alias("_t"),
+                    F.lit(None).cast("long").alias("_s"))
+    c = changes.where(F.col(time_col) <= F.lit(moment)).select(
+        *cols, F.col(op_col).alias("_op"), F.col(time_col).alias("_t"), F.col(seq_col).cast("long").alias("_s"))
+    rank = F.struct(F.col("_t").isNotNull(), F.col("_t"), F.col("_s"))
+    row = F.struct(*[F.col(x) for x in cols if x not in keys], F.col("_op"))
+    latest = b.unionByName(c).groupBy(*keys).agg(F.max_by(row, rank).alias("_r"))
+    out = latest.where(F.coalesce(F.col("_r._op"), F.lit("")) != delete_op)
+    return out.select(*keys, *[F.col("_r." + x).alias(x) for x in cols if x not in keys]).select(*cols)

@@ -23,15 +23,30 @@ from ..operators.joins import broadcast_if_small
 from ..operators.latest import latest_per_key
 
 DAY_MICROS = 86_400_000_000
+#: Rental columns needed to tell whether a copy is out.
+OPEN_COLUMNS = ["inventory_id", "return_date"]
 
 
-def current_rentals(rental: DataFrame) -> DataFrame:
-    """One row per rental_id in its latest written state."""
+def current_rentals(rental: DataFrame, columns=None) -> DataFrame:
+    """One row per rental_id in its latest written state.
+
+    ``columns`` (optional) names the columns a report needs; only those (plus the
+    key and version) are carried through the fold's shuffle, so the feed's other
+    columns are never read.
+    """
+    if columns is not None:
+        rental = rental.select("rental_id", "last_update", *[c for c in columns if c not in ("rental_id", "last_update")])
     return latest_per_key(rental, "rental_id", "last_update")
 
 
-def unique_payments(payment: DataFrame) -> DataFrame:
-    """One row per payment_id (repeated deliveries are identical rows)."""
+def unique_payments(payment: DataFrame, where: Column | None = None) -> DataFrame:
+    """One row per payment_id (repeated deliveries are identical rows).
+
+    ``where`` filters before deduplicating -- equivalent, because repeats are
+    identical -- so the predicate reaches the Parquet scan.
+    """
+    if where is not None:
+        payment = payment.where(where)
     return payment.dropDuplicates(["payment_id"])
 
 
@@ -62,14 +77,15 @@ def film_categories(film_category: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- stock
 
 def inventory_in_stock(inventory: DataFrame, rental: DataFrame) -> DataFrame:
-    out = open_copies(current_rentals(rental)).withColumn("_out", F.lit(True))
+    out = open_copies(current_rentals(rental, OPEN_COLUMNS)).withColumn("_out", F.lit(True))
     return inventory.join(out, "inventory_id", "left").select(
         "inventory_id", "film_id", "store_id", F.col("_out").isNull().alias("in_stock"))
 
 
 def inventory_held_by_customer(inventory: DataFrame, rental: DataFrame) -> DataFrame:
     """Customer of each out copy's open rental: latest rental_date, then higher rental_id."""
-    open_ = current_rentals(rental).where(F.col("return_date").isNull())
+    open_ = current_rentals(rental, ["inventory_id", "return_date", "customer_id", "rental_date"]).where(
+        F.col("return_date").isNull())
     held = open_.groupBy("inventory_id").agg(
         F.max_by(F.struct("customer_id", "rental_id"), F.struct("rental_date", "rental_id")).alias("h"))
     return inventory.select("inventory_id").join(held, "inventory_id", "inner").select(
@@ -77,17 +93,17 @@ def inventory_held_by_customer(inventory: DataFrame, rental: DataFrame) -> DataF
 
 
 def film_in_stock(inventory: DataFrame, rental: DataFrame) -> DataFrame:
-    return inventory.join(open_copies(current_rentals(rental)), "inventory_id", "left_anti") \
+    return inventory.join(open_copies(current_rentals(rental, OPEN_COLUMNS)), "inventory_id", "left_anti") \
         .select("film_id", "store_id", "inventory_id")
 
 
 def film_not_in_stock(inventory: DataFrame, rental: DataFrame) -> DataFrame:
-    return inventory.join(open_copies(current_rentals(rental)), "inventory_id", "left_semi") \
+    return inventory.join(open_copies(current_rentals(rental, OPEN_COLUMNS)), "inventory_id", "left_semi") \
         .select("film_id", "store_id", "inventory_id")
 
 
 def store_inventory_summary(inventory: DataFrame, rental: DataFrame) -> DataFrame:
-    out = open_copies(current_rentals(rental)).withColumn("_out", F.lit(1))
+    out = open_copies(current_rentals(rental, OPEN_COLUMNS)).withColumn("_out", F.lit(1))
     inv = inventory.join(out, "inventory_id", "left")
     return inv.groupBy("store_id").agg(
         F.count("*").alias("copies"),
@@ -113,7 +129,8 @@ def customer_balance(renter: DataFrame, rental: DataFrame, inventory: DataFrame,
     is multiplied by the other side's rows.
     """
     at = F.lit(at).cast("timestamp_ntz")
-    cur = current_rentals(rental).where(F.col("rental_date") <= at)
+    cur = current_rentals(rental, ["rental_date", "inventory_id", "customer_id", "return_date"]).where(
+        F.col("rental_date") <= at)
     terms = inventory.select("inventory_id", "film_id").join(
         film.select("film_id", "rental_rate", "rental_duration"), "film_id")
     r = cur.join(terms, "inventory_id")
@@ -124,7 +141,7 @@ def customer_balance(renter: DataFrame, rental: DataFrame, inventory: DataFrame,
         F.sum("rental_rate").alias("rental_fees"),
         F.sum(F.coalesce(late, F.lit(0))).alias("late_micros"),
     )
-    paid = unique_payments(payment).where(F.col("payment_date") <= at) \
+    paid = unique_payments(payment, F.col("payment_date") <= at) \
         .groupBy("customer_id").agg(F.sum("amount").alias("payments"))
     out = renter.select("customer_id").join(fees, "customer_id", "left").join(paid, "customer_id", "left")
     rental_fees = F.coalesce(F.col("rental_fees"), F.lit(0)).cast("decimal(18,2)")
@@ -152,9 +169,8 @@ def rewards_report(payment: DataFrame, renter: DataFrame, as_of, min_purchases=2
         y, m = y - 1, m + 12
     start = dt.datetime(y, m, 1)
     end = dt.datetime(y + (m == 12), m % 12 + 1, 1)
-    p = unique_payments(payment).where(
-        (F.col("payment_date") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("payment_date") < F.lit(end).cast("timestamp_ntz")))
+    p = unique_payments(payment, (F.col("payment_date") >= F.lit(start).cast("timestamp_ntz"))
+                        & (F.col("payment_date") < F.lit(end).cast("timestamp_ntz")))
     qualified = p.groupBy("customer_id").agg(F.count("*").alias("n"), F.sum("amount").alias("s")).where(
         (F.col("n") > F.lit(min_purchases)) & (F.col("s") > F.lit(str(min_amount)).cast("decimal(18,2)")))
     return renter.join(qualified.select("customer_id"), "customer_id", "left_semi")
@@ -162,7 +178,7 @@ def rewards_report(payment: DataFrame, renter: DataFrame, as_of, min_purchases=2
 
 def overdue_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame, at) -> DataFrame:
     at = F.lit(at).cast("timestamp_ntz")
-    cur = current_rentals(rental).where(
+    cur = current_rentals(rental, ["rental_date", "return_date", "inventory_id", "customer_id"]).where(
         (F.col("rental_date") <= at) & (F.col("return_date").isNull() | (F.col("return_date") > at)))
     terms = inventory.select("inventory_id", "film_id").join(film.select("film_id", "rental_duration"), "film_id")
     r = cur.join(terms, "inventory_id").withColumn(
@@ -177,7 +193,8 @@ def overdue_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame, at
 
 def _paid_copies(payment: DataFrame, rental: DataFrame) -> DataFrame:
     """Unique payments whose rental exists, with the rental's copy."""
-    cur = current_rentals(rental).select("rental_id", "inventory_id", F.col("customer_id").alias("r_customer_id"),
+    cur = current_rentals(rental, ["inventory_id", "customer_id", "rental_date"]).select(
+        "rental_id", "inventory_id", F.col("customer_id").alias("r_customer_id"),
                                          "rental_date")
     return unique_payments(payment).join(cur, "rental_id")
 
@@ -225,7 +242,7 @@ def category_monthly_revenue(payment, rental, inventory, film_category) -> DataF
 
 def payment_reconciliation(payment: DataFrame, rental: DataFrame) -> DataFrame:
     pay = unique_payments(payment)
-    cur = current_rentals(rental)
+    cur = current_rentals(rental, ["customer_id", "rental_date", "return_date"])
     j = pay.join(cur.select("rental_id", F.col("customer_id").alias("r_customer_id"), "rental_date"),
                  "rental_id", "left")
     orphan = j.where(F.col("r_customer_id").isNull()).select(
@@ -243,7 +260,7 @@ def payment_reconciliation(payment: DataFrame, rental: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- activity
 
 def film_utilization(film: DataFrame, inventory: DataFrame, rental: DataFrame) -> DataFrame:
-    cur = current_rentals(rental).select("inventory_id", "customer_id")
+    cur = current_rentals(rental, ["inventory_id", "customer_id"]).select("inventory_id", "customer_id")
     inv = inventory.select("inventory_id", "film_id")
     per_film_rentals = cur.join(inv, "inventory_id").groupBy("film_id").agg(
         F.count("*").alias("rentals"), F.count_distinct("customer_id").alias("renters"))
@@ -264,7 +281,7 @@ def top_films_per_store(rental: DataFrame, inventory: DataFrame, k: int = 10) ->
     Counts are aggregated per copy, then per (store, film); the rank filter lets
     Spark keep only the top rows per store in each task before the final shuffle.
     """
-    per_copy = current_rentals(rental).groupBy("inventory_id").agg(F.count("*").alias("n"))
+    per_copy = current_rentals(rental, ["inventory_id"]).groupBy("inventory_id").agg(F.count("*").alias("n"))
     per_film = per_copy.join(inventory.select("inventory_id", "store_id", "film_id"), "inventory_id") \
         .groupBy("store_id", "film_id").agg(F.sum("n").alias("rentals"))
     w = Window.partitionBy("store_id").orderBy(F.desc("rentals"), F.asc("film_id"))
@@ -273,7 +290,8 @@ def top_films_per_store(rental: DataFrame, inventory: DataFrame, k: int = 10) ->
 
 
 def late_return_rates(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
-    cur = current_rentals(rental).where(F.col("return_date").isNotNull())
+    cur = current_rentals(rental, ["rental_date", "return_date", "inventory_id"]).where(
+        F.col("return_date").isNotNull())
     terms = inventory.select("inventory_id", "store_id", "film_id").join(
         film.select("film_id", "rental_duration"), "film_id")
     r = cur.join(terms, "inventory_id")
@@ -290,7 +308,8 @@ def late_return_rates(rental: DataFrame, inventory: DataFrame, film: DataFrame)
 
 
 def customer_rental_history(renter, rental, inventory, film_category, payment) -> DataFrame:
-    cur = current_rentals(rental).select("rental_id", "customer_id", "inventory_id", "rental_date")
+    cur = current_rentals(rental, ["customer_id", "inventory_id", "rental_date"]).select(
+        "rental_id", "customer_id", "inventory_id", "rental_date")
     totals = cur.groupBy("customer_id").agg(
         F.count("*").alias("rentals"), F.min("rental_date").alias("first_rental"),
         F.max("rental_date").alias("last_rental"))
@@ -309,7 +328,7 @@ def customer_rental_history(renter, rental, inventory, film_category, payment) -
 
 
 def monthly_active_customers(rental: DataFrame, payment: DataFrame, counter_customer: int = 1) -> DataFrame:
-    cur = current_rentals(rental)
+    cur = current_rentals(rental, ["rental_date", "customer_id"])
     r = cur.groupBy(F.trunc(F.col("rental_date").cast("date"), "MM").alias("month")).agg(
         F.count_distinct("customer_id").alias("active_renters"), F.count("*").alias("rentals"),
         F.count_if(F.col("customer_id") == counter_customer).alias("counter_rentals"))
@@ -377,7 +396,8 @@ def approx_distinct_renters_per_film(rental: DataFrame, inventory: DataFrame, rs
 
 
 def approx_rental_hours_quantiles(rental, inventory, film_category, accuracy: int = 1000) -> DataFrame:
-    cur = current_rentals(rental).where(F.col("return_date").isNotNull())
+    cur = current_rentals(rental, ["inventory_id", "rental_date", "return_date"]).where(
+        F.col("return_date").isNotNull())
     r = cur.join(inventory.select("inventory_id", "film_id"), "inventory_id") \
         .join(film_categories(film_category), "film_id") \
         .withColumn("hours", micros_between("rental_date", "return_date") / 3_600_000_000)
@@ -395,7 +415,7 @@ def top_films_by_share(rental: DataFrame, inventory: DataFrame, share: float = 0
     row per film per task, and an exact count meets the approximate contract
     (never above the true count, never missing a heavy film).
     """
-    per_film = current_rentals(rental).select("inventory_id") \
+    per_film = current_rentals(rental, ["inventory_id"]).select("inventory_id") \
         .join(inventory.select("inventory_id", "film_id"), "inventory_id") \
         .groupBy("film_id").agg(F.count("*").alias("rentals_estimate"))
     total = per_film.agg(F.sum("rentals_estimate").alias("_n"))

@@ -95,3 +95,13 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
+
+
+def with_defaults(df: DataFrame, defaults: dict, schema: T.StructType | None = None) -> DataFrame:
+    """Add columns missing from ``df`` with constant defaults (an explicit NULL in an
+    existing column stays NULL), then order and type them by ``schema`` if given."""
+    from pyspark.sql import functions as F
+
+    missing = {k: F.lit(v) for k, v in defaults.items() if k not in df.columns}
+    out = df.withColumns(missing) if missing else df
+    return out.to(schema) if schema is not None else out

@@ -63,7 +63,7 @@ def payment_daily_revenue(spark: SparkSession, payments: DataFrame, rental: Data
     through a lookup materialised once before the stream starts, and summed in a
     streaming aggregate whose updated groups are written per batch.
     """
-    lookup = current_rentals(rental).select("rental_id", "inventory_id") \
+    lookup = current_rentals(rental, ["inventory_id"]).select("rental_id", "inventory_id") \
         .join(inventory.select("inventory_id", "store_id"), "inventory_id").select("rental_id", "store_id")
     lookup = write_table(lookup, f"{root}/store_lookup")
     credited = payments.dropDuplicates(["payment_id"]).join(lookup, "rental_id", "left")
