@@ -1,0 +1,46 @@
+"""The pipeline on 5,000 generated dirty rows gives the hand-derived counts."""
+
+import datetime as dt
+
+import pytest
+
+from tidemark.plans import customer_etl as E
+from tidemark.plans import profiling as P
+from tidemark.sources.synthetic import dirty_customer_orders
+
+
+@pytest.fixture(scope="module")
+def run(spark, tmp_path_factory):
+    cities = ("Ankara", "Istanbul", "Izmir", "Bursa", "Konya", "Antalya", "Eskisehir", "Adana")
+    aliases = spark.createDataFrame([(c.lower(), c, "TR") for c in cities] + [("bilinmiyor", "Bilinmiyor", "TR")],
+                                    "city_alias string, city_name string, country_code string")
+    staging = dirty_customer_orders(spark.range(1, 5001).withColumnRenamed("id", "i"), cities=cities)
+    out = E.run_customer_etl(staging, aliases, str(tmp_path_factory.mktemp("gen")), dt.datetime(2026, 7, 2))
+    return staging, out
+
+
+def test_routing_counts(run):
+    _, out = run
+    r = out["reconciliation"].first()
+    assert (r.staging_count, r.final_count, r.rejected_count) == (5000, 4002, 998)
+    reasons = {x.reject_reason: x.rejected_count for x in E.reject_reason_counts(out["rejected_records"]).collect()}
+    assert reasons == {E.REASON_EMAIL: 381, E.REASON_PHONE: 265, E.REASON_AGE: 183, E.REASON_DATE: 50,
+                       E.REASON_QUANTITY: 47, E.REASON_PRICE: 56, E.REASON_DUPLICATE: 16}
+
+
+def test_candidate_summary(run):
+    _, out = run
+    s = E.candidate_summary(out["candidates"]).first()
+    assert (s.candidate_count, s.valid_candidate_count, s.duplicate_candidate_count) == (5000, 4018, 39)
+
+
+def test_profiles(run):
+    staging, out = run
+    nulls = {x.column_name: x.null_count for x in P.profile_nulls(staging).collect()}
+    assert nulls == {"city": 263, "email": 161, "phone": 172, "first_name": 0, "last_name": 0, "order_date": 0}
+    f = P.profile_formats(staging).first()
+    assert (f.invalid_email_count, f.invalid_phone_count, f.inconsistent_date_count) == (381, 285, 55)
+    g = P.profile_ranges(staging).first()
+    assert (g.invalid_age_count, g.invalid_price_count, g.invalid_quantity_count) == (204, 63, 51)
+    assert P.profile_duplicates(staging, k=100).count() == 19
+    assert all(float(x.fill_rate) == 100.0 for x in E.fill_rates(out["final_customers"]).collect())
