@@ -160,3 +160,17 @@ def register_sql_api(spark, source_dir):
     from .sql_api import sql_api_catalog
 
     return sql_api_catalog(spark, _db(spark, source_dir))
+
+
+def customer_list(spark, source_dir):
+    """Renters with their address, phone, place, an active note and home store."""
+    from .sql_api import customer_list as listing
+
+    return listing(_db(spark, source_dir)["renter"])
+
+
+def staff_list(spark, source_dir):
+    """Staff with their address, phone, place and store."""
+    from .sql_api import staff_list as listing
+
+    return listing(_db(spark, source_dir)["staff"])
