@@ -59,3 +59,42 @@ def test_snapshot_restore_verify(spark, tmp_path, small_dir):
     with pytest.raises(SnapshotError):
         snapshot_tables(spark, {"renter": db["renter"].limit(0)}, root, "rental", "tiny", dt.datetime(2026, 10, 2),
                         min_bytes=10_000_000)
+
+
+def test_payment_stream_counts_repeats_once_across_restarts(spark, tmp_path, medium_dir):
+    from tidemark.streaming.feeds import payment_daily_revenue
+
+    payment = spark.read.parquet(os.path.join(medium_dir, "payment.parquet"))
+    rental = spark.read.parquet(os.path.join(medium_dir, "rental.parquet"))
+    inventory = spark.read.parquet(os.path.join(medium_dir, "inventory.parquet"))
+    feed = tmp_path / "payments"
+    root = str(tmp_path / "rev")
+    # the second delivery repeats part of the first; each delivery is consumed by a fresh run
+    first = payment.where(F.col("payment_id") % 2 == 0)
+    second = payment.where((F.col("payment_id") % 2 == 1) | (F.col("payment_id") % 4 == 0))
+    for n, part in enumerate((first, second)):
+        part.coalesce(1).write.parquet(str(feed / f"d{n}"))
+        got = payment_daily_revenue(spark, spark.readStream.schema(payment.schema).parquet(str(feed / "*")),
+                                    rental, inventory, root)
+    pay = payment.dropDuplicates(["payment_id"])
+    cur = current_rentals(rental, ["inventory_id"])
+    want = pay.join(cur, "rental_id", "left").join(inventory.select("inventory_id", "store_id"), "inventory_id", "left") \
+        .groupBy("store_id", F.to_date("payment_date").alias("day")) \
+        .agg(F.count("*").alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("revenue"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_staging_stream_counts_every_row_once(spark, tmp_path, medium_dir):
+    from tidemark.streaming.feeds import staging_rejects
+
+    staging = spark.read.parquet(os.path.join(medium_dir, "staging_customers.parquet"))
+    feed = tmp_path / "staging"
+    root = str(tmp_path / "rej")
+    for n in range(3):
+        staging.where(F.col("staging_id") % 3 == n).coalesce(1).write.parquet(str(feed / f"d{n}"))
+        got = staging_rejects(spark, spark.readStream.schema(staging.schema).parquet(str(feed / "*")), root)
+    assert got.agg(F.sum("row_count")).first()[0] == staging.count()
+    cands = E.cleaned_fields(staging).withColumn("r", E.field_reject_reason())
+    want = cands.groupBy(F.to_date("loaded_at").alias("load_date"), F.col("r").alias("reject_reason")) \
+        .agg(F.count("*").alias("row_count"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
