@@ -206,6 +206,30 @@ def rejected_rows(candidates: DataFrame, run_time) -> DataFrame:
     return rej.withColumn("rejected_at", F.lit(run_time).cast("timestamp")).to(REJECTED_SCHEMA)
 
 
+def route_rows(candidates: DataFrame, run_time) -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected rows numbered in one sorted pass.
+
+    Rows are numbered by (rejected?, staging id): accepted rows get 1..A, so
+    ``customer_id`` is the number itself and ``rejected_id`` is the number minus A.
+    One range sort and checkpoint serve both outputs.
+    """
+    routed = candidates.withColumn("reject_reason", reject_reason())
+    numbered = number_rows(routed, [], [F.col("reject_reason").isNotNull(), F.col("staging_id")], out_col="_n")
+    acc = numbered.where(F.col("reject_reason").isNull())
+    accepted_count = acc.count()
+    final = acc.select(
+        F.col("_n").alias("customer_id"), F.col("staging_id").alias("source_staging_id"), "full_name", "email",
+        "phone", "age", "age_group", "customer_segment", "city", "country_code", "order_date", "product_id",
+        "quantity", "unit_price", C.order_amount("quantity", "unit_price").cast("decimal(12,2)").alias("total_amount"),
+        F.lit(run_time).cast("timestamp").alias("loaded_at"),
+    ).to(FINAL_SCHEMA)
+    rejected = numbered.where(F.col("reject_reason").isNotNull()).select(
+        (F.col("_n") - F.lit(accepted_count)).alias("rejected_id"), "staging_id", "reject_reason",
+        raw_record_json().alias("raw_record"), F.lit(run_time).cast("timestamp").alias("rejected_at"),
+    ).to(REJECTED_SCHEMA)
+    return final, rejected
+
+
 def accepted_violations(final: DataFrame) -> DataFrame:
     """Rule violations of accepted rows (empty when the table may be published).
 
@@ -298,13 +322,12 @@ def run_customer_etl(staging: DataFrame, aliases: DataFrame, out_dir: str,
     staging = staging.select(*STAGING_COLUMNS)
     candidates = write_table(build_candidates(staging, aliases), f"{out_dir}/candidates")
 
-    final = accepted_rows(candidates, run_time)
+    final, rejected = route_rows(candidates, run_time)
     violations = accepted_violations(final).collect()
     if violations:
         raise PublishRefused(", ".join(f"{r.rule_name}: {r.violations}" for r in violations))
     final = write_table(final, f"{out_dir}/final_customers", schema=FINAL_SCHEMA)
-    rejected = write_table(rejected_rows(candidates, run_time), f"{out_dir}/rejected_records",
-                           schema=REJECTED_SCHEMA)
+    rejected = write_table(rejected, f"{out_dir}/rejected_records", schema=REJECTED_SCHEMA)
     log = write_table(quality_log(candidates, final, rejected, run_name, run_time),
                       f"{out_dir}/quality_log", schema=QUALITY_LOG_SCHEMA)
     return {
