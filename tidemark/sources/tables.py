@@ -24,10 +24,13 @@ def read_tables(spark: SparkSession, source_dir: str, names) -> dict[str, DataFr
     return {name: read_table(spark, source_dir, name) for name in names}
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 schema: T.StructType | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return the table read back from storage.
 
+    Writes are create-only by default: a job publishes a full refresh by writing a
+    new folder, never by deleting an existing one.
+
     ``schema`` (optional) is enforced first with ``DataFrame.to`` so a table keeps
     its declared column order and types across full refreshes and appends.  Reading
     the written files back cuts the lineage: later stages do not recompute the
@@ -64,19 +67,47 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker or pointer file atomically (write, then rename)."""
+def write_text_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small marker file once: written under a temporary name, then renamed.
+
+    Returns False (and changes nothing) when the marker already exists.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    if fs.exists(target):
+        return False
+    import uuid
+
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    return bool(fs.rename(tmp, target))
+
+
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first folder ``<path>/attempt=*`` whose write committed (has ``_SUCCESS``)."""
+    for name in list_dir(spark, path):
+        if name.startswith("attempt=") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    return None
+
+
+def write_attempt(df: DataFrame, path: str) -> str:
+    """Write ``df`` into a new ``<path>/attempt=<id>`` folder unless an attempt already
+    committed; returns the committed folder.  A retried or replayed write therefore
+    neither duplicates nor deletes output: an unfinished attempt is simply ignored."""
+    import uuid
+
+    spark = df.sparkSession
+    done = committed_attempt(spark, path)
+    if done is not None:
+        return done
+    target = f"{path}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

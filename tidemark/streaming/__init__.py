@@ -2,6 +2,7 @@
 
 Every job reads its feed as a file stream, keeps its progress (and any state)
 in a checkpoint folder, and writes each micro-batch's output into a folder named
-by the batch id.  Re-running a batch after a failure overwrites that same folder,
-so a restart neither loses nor double counts rows.
+by the batch id.  A batch replayed after a failure finds its committed output and
+writes nothing again; an interrupted attempt is ignored by readers.  So a restart
+neither loses nor double counts rows, and no output is ever deleted.
 """

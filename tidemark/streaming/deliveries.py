@@ -9,10 +9,11 @@ the valid part of that state, so after the last delivery it holds exactly the
 rows a full run accepts.
 
 Storage is log-structured, so committing a delivery costs work in proportion to
-the delivery, not to the table: each delivery's best row per key is stored once
-(cleaned in one pass for all deliveries), a commit marker makes it part of the
-table atomically, and every ``compact_every`` deliveries the committed deltas are
-folded into a new base version (written, then pointed to).  The table as of the
+the delivery, not to the table: each delivery's rows are stored once (cleaned in
+one pass for all deliveries), a commit marker makes the delivery part of the table
+atomically, and every ``compact_every`` deliveries the committed deltas are folded
+into a new base version folder.  Nothing is overwritten or deleted: a write
+interrupted by a stop leaves an uncommitted attempt folder that readers ignore.  The table as of the
 last commit is the base plus the committed deltas after it, reduced per key --
 a partial aggregate.  A restarted run reads the markers and continues with the
 first uncommitted delivery; a committed delivery is never applied again.
@@ -20,13 +21,15 @@ first uncommitted delivery; a committed delivery is never applied again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
 from ..operators.joins import broadcast_if_small
 from ..plans import customer_etl as E
-from ..sources.tables import list_dir, read_text_file, write_table, write_text_file
+from ..sources.tables import committed_attempt, list_dir, read_text_file, write_attempt, write_text_file
 
 RANK_ORDER = ("order_date", "staging_id")
 STATE_COLUMNS = ("email", "phone", "staging_id", "order_date", "valid", "full_name", "age", "age_group",
@@ -68,29 +71,46 @@ def published(state: DataFrame) -> DataFrame:
 
 def prepare_deliveries(staging: DataFrame, aliases: DataFrame, path: str) -> list[int]:
     """Clean every staging row once and store the candidates partitioned by
-    delivery position, so each merge step reads only its own delivery."""
+    delivery position under ``path``, so each merge step reads only its delivery."""
     order = broadcast_if_small(delivery_order(staging))
     rows = staging.join(order, staging.source_file.eqNullSafe(order.source_file), "inner").drop(order.source_file)
     cands = delivery_candidates(rows, aliases, extra=["pos"])
-    cands.write.mode("overwrite").partitionBy("pos").parquet(path)
+    cands.write.mode("errorifexists").partitionBy("pos").parquet(path)
     return [r.pos for r in order.select("pos").orderBy("pos").collect()]
 
 
+def _prepared(spark: SparkSession, staging: DataFrame, aliases: DataFrame, root: str) -> tuple[str, list[int]]:
+    """The prepared deliveries (folder, positions), preparing them on first use."""
+    marker = f"{root}/_prepared"
+    if read_text_file(spark, marker) is None:
+        path = f"{root}/deliveries/attempt={uuid.uuid4().hex}"
+        positions = prepare_deliveries(staging, aliases, path)
+        write_text_file(spark, marker, path + "\n" + ",".join(map(str, positions)))
+    path, positions = read_text_file(spark, marker).split("\n")
+    return path, [int(p) for p in positions.split(",") if p]
+
+
 def _committed(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(m) for m in list_dir(spark, f"{root}/_commits") if m.isdigit())
 
 
-def current_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """Base version plus committed deltas after it, reduced per key."""
-    committed = _committed(spark, root)
-    base = read_text_file(spark, f"{root}/_base")
-    base_upto = -1
-    parts = []
-    if base is not None:
-        path, upto = base.split("\n")
-        base_upto = int(upto)
-        parts.append(spark.read.parquet(path).select(*STATE_COLUMNS))
-    delta_paths = [f"{root}/deliveries/pos={p}" for p in committed if p > base_upto]
+def _latest_base(spark: SparkSession, root: str) -> tuple[str | None, int]:
+    """Newest committed base version: (folder, last delivery folded in)."""
+    best = (None, -1)
+    for name in list_dir(spark, f"{root}/base"):
+        if name.startswith("upto="):
+            done = committed_attempt(spark, f"{root}/base/{name}")
+            upto = int(name[len("upto="):])
+            if done is not None and upto > best[1]:
+                best = (done, upto)
+    return best
+
+
+def current_state(spark: SparkSession, root: str, prepared: str) -> DataFrame | None:
+    """Newest base plus the committed deltas after it, reduced per key."""
+    base, base_upto = _latest_base(spark, root)
+    parts = [spark.read.parquet(base).select(*STATE_COLUMNS)] if base is not None else []
+    delta_paths = [f"{prepared}/pos={p}" for p in _committed(spark, root) if p > base_upto]
     if delta_paths:
         parts.append(spark.read.parquet(*delta_paths).select(*STATE_COLUMNS))
     if not parts:
@@ -106,11 +126,7 @@ def upsert_deliveries(spark: SparkSession, staging: DataFrame, aliases: DataFram
     ``stop_after`` (optional) stops after that many deliveries in this call, as a
     stop between deliveries would.
     """
-    prepared = f"{root}/deliveries"
-    if read_text_file(spark, f"{prepared}/_ready") is None:
-        positions = prepare_deliveries(staging, aliases, prepared)
-        write_text_file(spark, f"{prepared}/_ready", ",".join(map(str, positions)))
-    positions = [int(p) for p in read_text_file(spark, f"{prepared}/_ready").split(",") if p]
+    prepared, positions = _prepared(spark, staging, aliases, root)
     done = set(_committed(spark, root))
     applied = 0
     for pos in positions:
@@ -121,21 +137,16 @@ def upsert_deliveries(spark: SparkSession, staging: DataFrame, aliases: DataFram
         write_text_file(spark, f"{root}/_commits/{pos:08d}", str(pos))
         applied += 1
         if applied % compact_every == 0:
-            compact(spark, root)
-    compact(spark, root)
-    state = current_state(spark, root)
+            compact(spark, root, prepared)
+    compact(spark, root, prepared)
     upto = _committed(spark, root)[-1]
-    return write_table(published(state), f"{root}/published/upto={upto}")
+    table = published(current_state(spark, root, prepared))
+    return spark.read.parquet(write_attempt(table, f"{root}/published/upto={upto}"))
 
 
-def compact(spark: SparkSession, root: str) -> None:
-    """Fold the committed deltas into a new base version, then point to it."""
+def compact(spark: SparkSession, root: str, prepared: str) -> None:
+    """Fold the committed deltas into a new base version (a new folder)."""
     committed = _committed(spark, root)
-    if not committed:
-        return
-    base = read_text_file(spark, f"{root}/_base")
-    if base is not None and int(base.split("\n")[1]) == committed[-1]:
+    if not committed or _latest_base(spark, root)[1] == committed[-1]:
         return
-    path = f"{root}/base/upto={committed[-1]}"
-    current_state(spark, root).write.mode("overwrite").parquet(path)
-    write_text_file(spark, f"{root}/_base", f"{path}\n{committed[-1]}")
+    write_attempt(current_state(spark, root, prepared), f"{root}/base/upto={committed[-1]}")

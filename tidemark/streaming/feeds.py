@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..operators.latest import latest_per_key
 from ..plans import customer_etl as E
 from ..plans.rental import current_rentals
-from ..sources.tables import write_table
-from .sinks import batch_writer, run_until_caught_up
+from ..sources.tables import write_attempt
+from .sinks import batch_writer, read_batches, run_until_caught_up
 
 RENTAL_COLUMNS = ("rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update")
 
@@ -33,7 +33,7 @@ def merge_rental_feed(spark: SparkSession, feed: DataFrame, root: str) -> DataFr
 
 
 def current_rental_table(spark: SparkSession, root: str) -> DataFrame:
-    changes = spark.read.parquet(f"{root}/changes")
+    changes = read_batches(spark, f"{root}/changes")
     return latest_per_key(changes.drop("batch_id"), "rental_id", "last_update").select(*RENTAL_COLUMNS)
 
 
@@ -65,14 +65,14 @@ def payment_daily_revenue(spark: SparkSession, payments: DataFrame, rental: Data
     """
     lookup = current_rentals(rental, ["inventory_id"]).select("rental_id", "inventory_id") \
         .join(inventory.select("inventory_id", "store_id"), "inventory_id").select("rental_id", "store_id")
-    lookup = write_table(lookup, f"{root}/store_lookup")
+    lookup = spark.read.parquet(write_attempt(lookup, f"{root}/store_lookup"))
     credited = payments.dropDuplicates(["payment_id"]).join(lookup, "rental_id", "left")
     agg = credited.groupBy("store_id", F.to_date("payment_date").alias("day")).agg(
         F.count("*").alias("payments"), F.sum("amount").alias("revenue"))
     run_until_caught_up(agg.writeStream.outputMode("update")
                         .option("checkpointLocation", f"{root}/_checkpoint")
                         .foreachBatch(batch_writer(f"{root}/changes")))
-    changes = spark.read.parquet(f"{root}/changes")
+    changes = read_batches(spark, f"{root}/changes")
     latest = changes.groupBy("store_id", "day").agg(
         F.max_by(F.struct("payments", "revenue"), F.col("batch_id")).alias("v"))
     return latest.select("store_id", "day", F.col("v.payments").cast("long").alias("payments"),
@@ -93,13 +93,13 @@ def staging_rejects(spark: SparkSession, staging: DataFrame, root: str) -> DataF
 
     def write(df: DataFrame, batch_id: int) -> None:
         c = classify(df, batch_id).persist()
-        c.where(F.col("reject_reason").isNotNull()).select(
-            "staging_id", "reject_reason", E.raw_record_json().alias("raw_record"), "load_date") \
-            .write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
-        c.groupBy("load_date", "reject_reason").agg(F.count("*").alias("row_count")) \
-            .write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
+        write_attempt(c.where(F.col("reject_reason").isNotNull()).select(
+            "staging_id", "reject_reason", E.raw_record_json().alias("raw_record"), "load_date"),
+            f"{root}/quarantine/batch_id={batch_id}")
+        write_attempt(c.groupBy("load_date", "reject_reason").agg(F.count("*").alias("row_count")),
+                      f"{root}/counts/batch_id={batch_id}")
         c.unpersist()
 
     run_until_caught_up(staging.writeStream.option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(write))
-    counts = spark.read.parquet(f"{root}/counts")
+    counts = read_batches(spark, f"{root}/counts")
     return counts.groupBy("load_date", "reject_reason").agg(F.sum("row_count").cast("long").alias("row_count"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
+from ..sources.tables import committed_attempt, list_dir, write_attempt
 from pyspark.sql import functions as F
 
 
@@ -10,15 +12,29 @@ def batch_writer(path: str, prepare=None):
     """A ``foreachBatch`` function writing each batch to ``<path>/batch_id=<id>``.
 
     ``prepare`` (optional) turns the micro-batch DataFrame into what is written.
-    Overwriting the batch's own folder makes a replayed batch idempotent.
+    A replayed batch finds its committed attempt and writes nothing again.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         out = prepare(df, batch_id) if prepare else df
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_attempt(out, f"{path}/batch_id={batch_id}")
 
     return write
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of every committed batch under ``path``, with column ``batch_id``."""
+    from pyspark.sql import functions as F
+
+    parts = []
+    for name in list_dir(spark, path):
+        if name.startswith("batch_id="):
+            done = committed_attempt(spark, f"{path}/{name}")
+            if done is not None:
+                parts.append(done)
+    df = spark.read.option("basePath", path).parquet(*parts)
+    return df.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))
+
+
 def table_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` (``<source_dir>/<table>.parquet`` or a folder of parts)."""
     from ..sources.tables import path_exists
