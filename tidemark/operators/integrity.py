@@ -78,7 +78,9 @@ def check_foreign_key(child: DataFrame, table: str, column: str, parent: DataFra
 
     Output: table_name, rule_name ``fk(col->parent.col)``, row_key, bad_value.
     """
-    keys = parent.select(F.col(parent_column).alias("_pk")).distinct()
+    # An anti join only tests existence, so parent keys need no de-duplication
+    # (which would cost a shuffle of the parent per rule).
+    keys = parent.select(F.col(parent_column).alias("_pk"))
     refs = child.where(F.col(column).isNotNull()).select(row_key(child, id_cols).alias("row_key"),
                                                         F.col(column).alias("_fk"))
     orphans = refs.join(keys, refs["_fk"] == keys["_pk"], "left_anti")
