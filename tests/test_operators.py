@@ -118,3 +118,28 @@ def test_group_concat(spark):
     got = {r.g: (r.c, r.d) for r in df.groupBy("g").agg(group_concat("v").alias("c"),
                                                          group_concat_distinct("v").alias("d")).collect()}
     assert got == {1: ("a, b, b", "a, b"), 2: (None, None)}
+
+
+def test_near_values_brute_force(spark):
+    from tidemark.operators.near_duplicates import near_values
+
+    def dels(s):
+        return {s} | {s[:k] + s[k + 1:] for k in range(len(s))}
+
+    def lev(a, b):
+        prev = list(range(len(b) + 1))
+        for i, ca in enumerate(a, 1):
+            cur = [i]
+            for j, cb in enumerate(b, 1):
+                cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+            prev = cur
+        return prev[-1]
+
+    # made-up contact values for the test, with typos, a transposition and a moved digit
+    values = ["5321112233", "5321112234", "5321112323", "3211122335", "5321112233", "ayse.kaya@ex.co",
+              "ayse.kaya@ex.com", "ayse.kya@ex.co", "çiğdem@ex.co", "cigdem@ex.co", "abc", "abd"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = {(r.v, r.near_value, r.distance) for r in near_values(df, "v", min_length=5).collect()}
+    distinct = sorted({v for v in values if len(v) >= 5})
+    want = {(a, b, lev(a, b)) for a in distinct for b in distinct if a != b and dels(a) & dels(b)}
+    assert got == want
