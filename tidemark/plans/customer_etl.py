@@ -185,27 +185,6 @@ def candidate_view(candidates: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- routing
 
 
-def accepted_rows(candidates: DataFrame, run_time) -> DataFrame:
-    """Complete, rank-1 rows with a representable total, numbered by staging id."""
-    acc = candidates.where(reject_reason().isNull())
-    acc = acc.withColumn("total_amount", C.order_amount("quantity", "unit_price").cast("decimal(12,2)"))
-    acc = acc.select(
-        F.col("staging_id").alias("source_staging_id"), "full_name", "email", "phone", "age", "age_group",
-        "customer_segment", "city", "country_code", "order_date", "product_id", "quantity", "unit_price",
-        "total_amount",
-    )
-    acc = number_rows(acc, [], ["source_staging_id"], out_col="customer_id")
-    return acc.withColumn("loaded_at", F.lit(run_time).cast("timestamp")).to(FINAL_SCHEMA)
-
-
-def rejected_rows(candidates: DataFrame, run_time) -> DataFrame:
-    """Every other row with its first failing reason and raw record, numbered by staging id."""
-    rej = candidates.withColumn("reject_reason", reject_reason()).where(F.col("reject_reason").isNotNull())
-    rej = rej.select("staging_id", "reject_reason", raw_record_json().alias("raw_record"))
-    rej = number_rows(rej, [], ["staging_id"], out_col="rejected_id")
-    return rej.withColumn("rejected_at", F.lit(run_time).cast("timestamp")).to(REJECTED_SCHEMA)
-
-
 def route_rows(candidates: DataFrame, run_time) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected rows numbered in one sorted pass.
 
