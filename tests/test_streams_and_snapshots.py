@@ -98,3 +98,21 @@ def test_staging_stream_counts_every_row_once(spark, tmp_path, medium_dir):
     want = cands.groupBy(F.to_date("loaded_at").alias("load_date"), F.col("r").alias("reject_reason")) \
         .agg(F.count("*").alias("row_count"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_daily_counts_stream_across_restarts_out_of_order(spark, tmp_path, medium_dir):
+    from tidemark.streaming.feeds import rental_day_counts_stream, rental_daily_counts
+
+    rental = spark.read.parquet(os.path.join(medium_dir, "rental.parquet"))
+    inventory = spark.read.parquet(os.path.join(medium_dir, "inventory.parquet"))
+    feed = tmp_path / "feed"
+    root = str(tmp_path / "counts")
+    # newest versions first, then the open (older) versions, then everything again as repeats
+    newest = rental.where(F.col("return_date").isNotNull())
+    older = rental.where(F.col("return_date").isNull())
+    for n, part in enumerate((newest, older, rental.sample(0.3, seed=1))):
+        part.coalesce(1).write.parquet(str(feed / f"d{n}"))
+        got = rental_day_counts_stream(spark, spark.readStream.schema(rental.schema).parquet(str(feed / "*")),
+                                       inventory, root)
+    want = rental_daily_counts(current_rentals(rental), inventory)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -18,9 +18,9 @@ def rental_feed_stream_merge(spark: SparkSession, source_dir: str):
 
 def rental_stream_daily_counts(spark: SparkSession, source_dir: str):
     configure(spark)
-    current = feeds.merge_rental_feed(spark, table_stream(spark, source_dir, "rental"),
-                                      work_dir(spark, "rental_stream_daily_counts"))
-    return feeds.rental_daily_counts(current, read_table(spark, source_dir, "inventory"))
+    return feeds.rental_day_counts_stream(spark, table_stream(spark, source_dir, "rental"),
+                                          read_table(spark, source_dir, "inventory"),
+                                          work_dir(spark, "rental_stream_daily_counts"))
 
 
 def payment_stream_daily_revenue(spark: SparkSession, source_dir: str):
