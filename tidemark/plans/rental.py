@@ -231,13 +231,19 @@ def sales_by_store(payment, rental, inventory, store, staff) -> DataFrame:
 
 
 def category_monthly_revenue(payment, rental, inventory, film_category) -> DataFrame:
+    """Payments per (category, month) and their share of the month's payments that
+    reach any category (each payment counted once in the denominator, even when its
+    film is in two categories)."""
     p = _paid_copies(payment, rental).join(inventory.select("inventory_id", "film_id"), "inventory_id")
     month = F.trunc(F.col("payment_date").cast("date"), "MM")
     per_film_month = p.groupBy("film_id", month.alias("month")).agg(F.sum("amount").alias("amount"))
-    by_cat = per_film_month.join(film_categories(film_category), "film_id") \
+    fc = film_categories(film_category)
+    by_cat = per_film_month.join(fc, "film_id") \
         .groupBy("category_id", "month").agg(F.sum("amount").cast("decimal(18,2)").alias("revenue"))
-    w = Window.partitionBy("month")
-    return by_cat.withColumn("share", (F.col("revenue") / F.sum("revenue").over(w)).cast("double"))
+    month_total = per_film_month.join(fc.select("film_id"), "film_id", "left_semi") \
+        .groupBy("month").agg(F.sum("amount").alias("_total"))
+    return by_cat.join(month_total, "month").select(
+        "category_id", "month", "revenue", (F.col("revenue") / F.col("_total")).cast("double").alias("share"))
 
 
 def payment_reconciliation(payment: DataFrame, rental: DataFrame) -> DataFrame:
