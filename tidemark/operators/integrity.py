@@ -46,12 +46,13 @@ def check_unique(df: DataFrame, table: str, key) -> DataFrame:
     )
 
 
-def check_values(df: DataFrame, table: str, id_cols, required=(), rules=None) -> DataFrame:
+def check_values(df: DataFrame, table: str, id_cols, required=(), rules=None, dedupe: bool = True) -> DataFrame:
     """Missing required values and failing rules, in one scan of ``df``.
 
     ``rules`` maps a rule name to ``(column, predicate)``; a NULL predicate result
     passes, as in a SQL CHECK constraint.  Output: table_name, rule_name, row_key,
-    bad_value (NULL for ``not_null`` rules).  Exact repeated rows report once.
+    bad_value (NULL for ``not_null`` rules).  Exact repeated rows report once
+    (``dedupe=False`` leaves that to the caller, e.g. once over several checks).
     """
     rules = rules or {}
     failures = [
@@ -68,12 +69,12 @@ def check_values(df: DataFrame, table: str, id_cols, required=(), rules=None) ->
     flagged = df.select(row_key(df, id_cols).alias("row_key"),
                         F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("_f"))
     out = flagged.where(F.size("_f") > 0).select("row_key", F.explode("_f").alias("f"))
-    return out.select(F.lit(table).alias("table_name"), F.col("f.rule_name"), "row_key", F.col("f.bad_value")) \
-        .distinct()
+    out = out.select(F.lit(table).alias("table_name"), F.col("f.rule_name"), "row_key", F.col("f.bad_value"))
+    return out.distinct() if dedupe else out
 
 
 def check_foreign_key(child: DataFrame, table: str, column: str, parent: DataFrame, parent_table: str,
-                      parent_column: str, id_cols) -> DataFrame:
+                      parent_column: str, id_cols, dedupe: bool = True) -> DataFrame:
     """Child rows whose non-NULL reference names no parent row (a left anti join).
 
     Output: table_name, rule_name ``fk(col->parent.col)``, row_key, bad_value.
@@ -84,11 +85,12 @@ def check_foreign_key(child: DataFrame, table: str, column: str, parent: DataFra
     refs = child.where(F.col(column).isNotNull()).select(row_key(child, id_cols).alias("row_key"),
                                                         F.col(column).alias("_fk"))
     orphans = refs.join(keys, refs["_fk"] == keys["_pk"], "left_anti")
-    return orphans.select(
+    out = orphans.select(
         F.lit(table).alias("table_name"),
         F.lit(f"fk({column}->{parent_table}.{parent_column})").alias("rule_name"),
         "row_key", F.col("_fk").cast("long").alias("bad_value"),
-    ).distinct()
+    )
+    return out.distinct() if dedupe else out
 
 
 def summarize(unique: DataFrame, values: DataFrame, references: DataFrame) -> DataFrame:

@@ -92,17 +92,17 @@ def value_violations(db: dict[str, DataFrame]) -> DataFrame:
                 "rating_enum": ("rating", F.col("rating").isin(list(RATINGS))),
                 "year_domain": ("release_year", F.col("release_year").between(YEAR_MIN, YEAR_MAX)),
             }
-        v = I.check_values(df, table, ID_COLUMNS[table], required or df.columns, rules)
+        v = I.check_values(df, table, ID_COLUMNS[table], required or df.columns, rules, dedupe=False)
         out = v if out is None else out.unionByName(v)
-    return out
+    return out.distinct()
 
 
 def reference_violations(db: dict[str, DataFrame]) -> DataFrame:
     out = None
     for child, col, parent, pcol in FOREIGN_KEYS:
-        v = I.check_foreign_key(db[child], child, col, db[parent], parent, pcol, ID_COLUMNS[child])
+        v = I.check_foreign_key(db[child], child, col, db[parent], parent, pcol, ID_COLUMNS[child], dedupe=False)
         out = v if out is None else out.unionByName(v)
-    return out
+    return out.distinct()
 
 
 def check_unique_keys(spark, source_dir):
