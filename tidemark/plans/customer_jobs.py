@@ -31,6 +31,7 @@ def _run(spark: SparkSession, source_dir: str, job: str) -> dict[str, DataFrame]
 # ---- field cleaning (one projection each)
 
 def clean_person_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trimmed, word-capitalised first and last names and the joined full name, per staging row."""
     staging, _ = _feed(spark, source_dir)
     return staging.select(
         "staging_id",
@@ -40,16 +41,19 @@ def clean_person_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lower-cased, trimmed email per staging row, kept only when its shape is valid."""
     staging, _ = _feed(spark, source_dir)
     return staging.select("staging_id", C.clean_email("email_raw").alias("email"))
 
 
 def clean_phones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phone per staging row as +90 and ten digits, whatever the punctuation; NULL otherwise."""
     staging, _ = _feed(spark, source_dir)
     return staging.select("staging_id", C.clean_phone("phone_raw").alias("phone"))
 
 
 def clean_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age, product id, quantity and unit price per staging row, typed behind strict shape and range rules."""
     staging, _ = _feed(spark, source_dir)
     return staging.select(
         "staging_id",
@@ -61,17 +65,20 @@ def clean_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order date per staging row from ISO or day-first text; impossible dates give NULL."""
     staging, _ = _feed(spark, source_dir)
     return staging.select("staging_id", C.clean_date("order_date_raw").alias("order_date"))
 
 
 def standardize_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standard city name and country code per staging row via the alias table, with a fixed default."""
     staging, aliases = _feed(spark, source_dir)
     return C.standardize_city(staging.select("staging_id", "city_raw"), "city_raw", aliases) \
         .select("staging_id", "city", "country_code")
 
 
 def age_groups_and_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age band and order-amount segment per staging row."""
     staging, _ = _feed(spark, source_dir)
     typed = staging.select(
         "staging_id",
@@ -87,6 +94,7 @@ def age_groups_and_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rank_duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank of each staging row within its cleaned (email, phone) pair, newest order first."""
     staging, _ = _feed(spark, source_dir)
     keyed = staging.select(
         "staging_id",
@@ -98,11 +106,13 @@ def rank_duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_customer_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sixteen cleaned, typed, enriched and ranked fields per staging row that routing reads."""
     staging, aliases = _feed(spark, source_dir)
     return E.candidate_view(E.build_candidates(staging.select(*E.STAGING_COLUMNS), aliases))
 
 
 def candidate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of candidates, complete candidates and ranked duplicates before routing."""
     staging, aliases = _feed(spark, source_dir)
     return E.candidate_summary(E.build_candidates(staging.select(*E.STAGING_COLUMNS), aliases))
 
@@ -110,45 +120,55 @@ def candidate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- the run and its outputs
 
 def customer_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full cleaning run (accepted, quarantine, quality log); returns the load reconciliation."""
     return _run(spark, source_dir, "customer_etl_run")["reconciliation"]
 
 
 def accepted_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the clean, deduplicated customer-order rows with ids and totals."""
     return _run(spark, source_dir, "accepted_customers")["final_customers"]
 
 
 def quarantine_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows routed to quarantine with their first failing reason and raw row as JSON."""
     return _run(spark, source_dir, "quarantine_rejects")["rejected_records"] \
         .select("rejected_id", "staging_id", "reject_reason", "raw_record")
 
 
 def quality_metrics_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The run's seven before/after quality metrics as long-format log rows."""
     return _run(spark, source_dir, "quality_metrics_log")["quality_log"]
 
 
 def acceptance_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shares of staging rows accepted and rejected, in percent."""
     return E.acceptance_rates(_run(spark, source_dir, "acceptance_rates")["reconciliation"])
 
 
 def reject_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined rows per reason: why were records rejected?"""
     return E.reject_reason_counts(_run(spark, source_dir, "reject_reason_counts")["rejected_records"])
 
 
 def fill_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percent of accepted rows with a value in each of six key columns."""
     return E.fill_rates(_run(spark, source_dir, "fill_rates")["final_customers"])
 
 
 def clean_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted rows and their share of staging."""
     return E.clean_ratio(_run(spark, source_dir, "clean_ratio")["reconciliation"])
 
 
 def source_file_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted and rejected rows per delivered file, to find bad deliveries."""
     staging, aliases = _feed(spark, source_dir)
     out = E.run_customer_etl(staging, aliases, work_dir(spark, "source_file_quality"))
     return E.source_file_quality(staging, out["final_customers"], out["rejected_records"])
 
 
 def accepted_customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted customers and order totals by city, age group and segment."""
     return E.accepted_customer_summary(_run(spark, source_dir, "accepted_customer_summary")["final_customers"])
 
 
@@ -167,42 +187,51 @@ def dense_row_ids(spark: SparkSession, source_dir: str, start: int = 1000) -> Da
 # ---- profiles
 
 def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing or blank raw values in six staging columns, before cleaning."""
     return P.profile_nulls(_feed(spark, source_dir)[0])
 
 
 def profile_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten raw (email, phone digits) pairs occurring more than once."""
     return P.profile_duplicates(_feed(spark, source_dir)[0])
 
 
 def profile_formats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw emails, phones and dates with an invalid shape, by lenient profile rules."""
     return P.profile_formats(_feed(spark, source_dir)[0])
 
 
 def profile_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw ages, prices and quantities that are non-numeric or out of range (untrimmed)."""
     return P.profile_ranges(_feed(spark, source_dir)[0])
 
 
 def staging_reload_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging rows repeating an earlier-loaded row of the same file (re-delivered files)."""
     return P.reload_copies(_feed(spark, source_dir)[0])
 
 
 def unmatched_city_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalised raw cities matching no alias, with counts, to maintain the alias table."""
     return P.unmatched_city_values(*_feed(spark, source_dir))
 
 
 def approx_staging_distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct raw values and exact NULL counts per staging column."""
     return P.approx_distinct_values(_feed(spark, source_dir)[0])
 
 
 # ---- identity
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People as clusters of staging rows linked by a shared cleaned email or phone."""
     from .identity import identity_clusters
 
     return identity_clusters(_feed(spark, source_dir)[0])
 
 
 def fuzzy_customer_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Likely same-person rows whose email or phone differs by a slip of the keyboard."""
     from .identity import fuzzy_duplicates
 
     return fuzzy_duplicates(_feed(spark, source_dir)[0])

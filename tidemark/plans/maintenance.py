@@ -71,6 +71,7 @@ def _db(spark: SparkSession, source_dir: str, names=RENTAL_TABLES) -> dict[str,
 
 
 def unique_violations(db: dict[str, DataFrame]) -> DataFrame:
+    """Key violations of every table in ``db`` (rental keys on current rentals)."""
     out = None
     cur = current_rentals(db["rental"]) if "rental" in db else None
     for table, key in UNIQUE_KEYS:
@@ -83,6 +84,7 @@ def unique_violations(db: dict[str, DataFrame]) -> DataFrame:
 
 
 def value_violations(db: dict[str, DataFrame]) -> DataFrame:
+    """Required-value, enum and domain violations of the rental tables."""
     out = None
     for table, required in REQUIRED.items():
         df = db[table]
@@ -98,6 +100,7 @@ def value_violations(db: dict[str, DataFrame]) -> DataFrame:
 
 
 def reference_violations(db: dict[str, DataFrame]) -> DataFrame:
+    """Orphan references of the rental tables."""
     out = None
     for child, col, parent, pcol in FOREIGN_KEYS:
         v = I.check_foreign_key(db[child], child, col, db[parent], parent, pcol, ID_COLUMNS[child], dedupe=False)
@@ -106,14 +109,17 @@ def reference_violations(db: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_unique_keys(spark, source_dir):
+    """Repeated primary, unique and composite keys across the rental and feed tables."""
     return unique_violations(_db(spark, source_dir, RENTAL_TABLES + FEED_TABLES))
 
 
 def check_value_rules(spark, source_dir):
+    """Missing required values and values breaking enum or domain rules."""
     return value_violations(_db(spark, source_dir))
 
 
 def check_foreign_keys(spark, source_dir):
+    """Child rows whose reference names no parent row."""
     return reference_violations(_db(spark, source_dir))
 
 
@@ -152,15 +158,18 @@ def delete_inactive_renters(db: dict[str, DataFrame], out_dir: str) -> DataFrame
 
 
 def delete_with_references(spark, source_dir):
+    """Delete inactive renters unless rentals or payments name them; report blockers."""
     return delete_inactive_renters(_db(spark, source_dir), work_dir(spark, "delete_with_references"))
 
 
 def film_search_vectors(spark, source_dir):
+    """Lexemes with word positions per film, from title and description."""
     film = _db(spark, source_dir, ["film"])["film"]
     return search_vectors(film, "film_id", ["title", "description"])
 
 
 def film_search_lookup(spark, source_dir, terms=("lighthouse", "locksmith")):
+    """Films whose title or description contains every search term."""
     film = _db(spark, source_dir, ["film"])["film"]
     hits = search_lookup(search_vectors(film, "film_id", ["title", "description"]), "film_id", terms)
     return film.select("film_id", "title").join(hits, "film_id", "left_semi")
@@ -194,6 +203,7 @@ def load_payment_facts(db: dict[str, DataFrame], out_dir: str) -> dict[str, Data
 
 
 def payment_fact_load(spark, source_dir):
+    """Validated payment facts: repeats dropped, broken references quarantined."""
     db = _db(spark, source_dir)
     return load_payment_facts(db, work_dir(spark, "payment_fact_load"))["clean"]
 

@@ -11,12 +11,14 @@ from .sinks import table_stream
 
 
 def rental_feed_stream_merge(spark: SparkSession, source_dir: str):
+    """Keep the current rental table from the rental feed read as a stream."""
     configure(spark)
     return feeds.merge_rental_feed(spark, table_stream(spark, source_dir, "rental"),
                                    work_dir(spark, "rental_feed_stream_merge"))
 
 
 def rental_stream_daily_counts(spark: SparkSession, source_dir: str):
+    """Keep per-store daily counts of rentals started and returned from the feed stream."""
     configure(spark)
     return feeds.rental_day_counts_stream(spark, table_stream(spark, source_dir, "rental"),
                                           read_table(spark, source_dir, "inventory"),
@@ -24,6 +26,7 @@ def rental_stream_daily_counts(spark: SparkSession, source_dir: str):
 
 
 def payment_stream_daily_revenue(spark: SparkSession, source_dir: str):
+    """Keep revenue per store and day from payments read as a stream."""
     configure(spark)
     return feeds.payment_daily_revenue(
         spark, table_stream(spark, source_dir, "payment"), read_table(spark, source_dir, "rental"),
@@ -31,12 +34,14 @@ def payment_stream_daily_revenue(spark: SparkSession, source_dir: str):
 
 
 def staging_stream_rejects(spark: SparkSession, source_dir: str):
+    """Classify arriving staging rows and keep per-day counts of field-rule rejections."""
     configure(spark)
     return feeds.staging_rejects(spark, table_stream(spark, source_dir, "staging_customers"),
                                  work_dir(spark, "staging_stream_rejects"))
 
 
 def customer_upsert_merge(spark: SparkSession, source_dir: str):
+    """Merge staging deliveries file by file into the customer table, resumable after stops."""
     configure(spark)
     return deliveries.upsert_deliveries(
         spark, read_table(spark, source_dir, "staging_customers"), read_table(spark, source_dir, "city_aliases"),
