@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from ..session import configure, work_dir
+
+#: State store used unless the cluster configured one: the payment and rental
+#: streams keep one entry per payment or rental forever (arrivals of any age are
+#: accepted), which belongs on disk, not on the executor heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def _configure_streams(spark: SparkSession) -> None:
+    configure(spark)
+    current = spark.conf.get(_STATE_STORE_KEY, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_STORE_KEY, STATE_STORE)
 from ..sources.tables import read_table
 from . import deliveries, feeds
 from .sinks import table_stream
@@ -12,14 +25,14 @@ from .sinks import table_stream
 
 def rental_feed_stream_merge(spark: SparkSession, source_dir: str):
     """Keep the current rental table from the rental feed read as a stream."""
-    configure(spark)
+    _configure_streams(spark)
     return feeds.merge_rental_feed(spark, table_stream(spark, source_dir, "rental"),
                                    work_dir(spark, "rental_feed_stream_merge"))
 
 
 def rental_stream_daily_counts(spark: SparkSession, source_dir: str):
     """Keep per-store daily counts of rentals started and returned from the feed stream."""
-    configure(spark)
+    _configure_streams(spark)
     return feeds.rental_day_counts_stream(spark, table_stream(spark, source_dir, "rental"),
                                           read_table(spark, source_dir, "inventory"),
                                           work_dir(spark, "rental_stream_daily_counts"))
@@ -27,7 +40,7 @@ def rental_stream_daily_counts(spark: SparkSession, source_dir: str):
 
 def payment_stream_daily_revenue(spark: SparkSession, source_dir: str):
     """Keep revenue per store and day from payments read as a stream."""
-    configure(spark)
+    _configure_streams(spark)
     return feeds.payment_daily_revenue(
         spark, table_stream(spark, source_dir, "payment"), read_table(spark, source_dir, "rental"),
         read_table(spark, source_dir, "inventory"), work_dir(spark, "payment_stream_daily_revenue"))
@@ -35,14 +48,14 @@ def payment_stream_daily_revenue(spark: SparkSession, source_dir: str):
 
 def staging_stream_rejects(spark: SparkSession, source_dir: str):
     """Classify arriving staging rows and keep per-day counts of field-rule rejections."""
-    configure(spark)
+    _configure_streams(spark)
     return feeds.staging_rejects(spark, table_stream(spark, source_dir, "staging_customers"),
                                  work_dir(spark, "staging_stream_rejects"))
 
 
 def customer_upsert_merge(spark: SparkSession, source_dir: str):
     """Merge staging deliveries file by file into the customer table, resumable after stops."""
-    configure(spark)
+    _configure_streams(spark)
     return deliveries.upsert_deliveries(
         spark, read_table(spark, source_dir, "staging_customers"), read_table(spark, source_dir, "city_aliases"),
         work_dir(spark, "customer_upsert_merge"))
