@@ -130,3 +130,20 @@ def test_empty_input(spark, tmp_path):
     assert [tuple(r) for r in E.acceptance_rates(out["reconciliation"]).collect()] == [
         ("staging", 0, None), ("final", 0, None), ("rejected", 0, None)]
     assert all(r.fill_rate is None for r in E.fill_rates(out["final_customers"]).collect())
+
+
+def test_publication_gate_finds_broken_rows(spark):
+    # made-up accepted rows: a repeated (email, phone), a bad phone and an age out of range
+    rows = [
+        (1, 10, "A B", "a@b.co", "+905321112233", 30, "25-34", "Yeni", "Ankara", "TR", dt.date(2025, 1, 1), 1, 1,
+         Decimal("1.00"), Decimal("1.00"), dt.datetime(2026, 1, 1)),
+        (2, 11, "A B", "a@b.co", "+905321112233", 130, "50+", "Yeni", "Ankara", "TR", dt.date(2025, 1, 1), 1, 1,
+         Decimal("1.00"), Decimal("1.00"), dt.datetime(2026, 1, 1)),
+        (3, 12, "A B", "c@b.co", "0532", 30, "25-34", "Yeni", "Ankara", "TR", dt.date(2025, 1, 1), 1, 1,
+         Decimal("1.00"), Decimal("1.00"), dt.datetime(2026, 1, 1)),
+    ]
+    final = spark.createDataFrame(rows, E.FINAL_SCHEMA)
+    got = {r.rule_name: r.violations for r in E.accepted_violations(final).collect()}
+    assert got == {"age_range": 1, "phone_format": 1, "unique(email,phone)": 2}
+    clean = final.where("customer_id = 1")
+    assert E.accepted_violations(clean).count() == 0
