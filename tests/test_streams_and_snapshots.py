@@ -12,7 +12,6 @@ from tidemark.streaming.deliveries import upsert_deliveries
 from tidemark.streaming.feeds import merge_rental_feed
 from tidemark.plans import customer_etl as E
 
-from .conftest import data_root
 
 
 def test_rental_merge_across_restarts(spark, tmp_path, medium_dir):

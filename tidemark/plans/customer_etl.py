@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import cleaning as C
-from ..functions.text import trim_spaces
 from ..operators.ordering import number_rows
 from ..operators.partitioning import spread_if_narrow
 from ..sources.tables import write_table
