@@ -1,46 +1,62 @@
-"""Connected components of rows linked through shared key values.
-
-Rows and key values form a bipartite graph (a row links to each of its non-NULL
-keys).  Labels start as the row id and spread by alternating minimums: each key
-takes the smallest label of its rows, each row the smallest label of its keys.
-Both steps are aggregates that combine map-side, so a key shared by a large share
-of the rows costs one partial row per task; the join of rows to key labels is the
-only shuffle that sees a hot key, and AQE splits it.  Every round is written to
-the checkpoint folder, and the loop ends when no label changes (no round limit).
+"""Connected components in a logarithmic number of rounds.
+
+Links are rewired by alternating *large-star* and *small-star* steps: every node
+hands its larger (then its smaller) neighbours to the smallest node it knows, until
+each component is one star around its smallest node.  A chain of 10,000 links ends
+in about a dozen rounds.  Both steps are minimum aggregates, which combine map-side,
+and joins on the node, which AQE splits when one node holds many links.  Each round
+is written to the checkpoint folder, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
 
+def _state(links: DataFrame) -> tuple:
+    row = links.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node", "root")).alias("x")).first()
+    return row.n, row.x
+
+
+def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Per linked node that is not the smallest of its component: ``node``, ``root``.
+
+    ``edges`` holds one link per row, in either direction and with repeats; the
+    ``root`` is the smallest node reachable.  Roots and unlinked nodes get no row.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root")) \
+        .where("node != root").distinct().checkpoint()
+    before, now = None, _state(links)
+    while now != before:
+        both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        low = both.groupBy("node").agg(F.min("root").alias("low"))
+        wide = both.where("root > node").join(low, "node").select(
+            F.col("root").alias("node"), F.least("low", "node").alias("root")).distinct()
+        low = wide.groupBy("node").agg(F.min("root").alias("low"))
+        links = wide.join(low, "node").where("root != low").select(F.col("root").alias("node"), F.col("low").alias("root")) \
+            .unionByName(low.withColumnRenamed("low", "root")).distinct().checkpoint()
+        before, now = now, _state(links)
+    return links
+
+
 def connected_components(df: DataFrame, id_col: str, key_cols) -> DataFrame:
     """Per row: ``cluster_id`` (smallest id in its component) and ``cluster_size``.
 
     Rows sharing a non-NULL value in any one of ``key_cols`` are linked; links are
     followed transitively.  Rows without keys are clusters of one.
     """
-    checkpoint_root(df.sparkSession)
-    edges = None
-    for k in key_cols:
-        e = df.where(F.col(k).isNotNull()).select(
-            F.col(id_col).alias("node"), F.concat(F.lit(k + ":"), F.col(k).cast("string")).alias("key"))
-        edges = e if edges is None else edges.unionByName(e)
-    edges = edges.distinct().checkpoint()
-    labels = df.select(F.col(id_col).alias("node"), F.col(id_col).alias("label")).checkpoint()
-    while True:
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
-        proposed = edges.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("pl"))
-        new = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
-            (F.col("pl") < F.col("label")).alias("_changed")).checkpoint()
-        changed = new.where("_changed").limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias(id_col), F.col("label").alias("cluster_id"), "cluster_size")
+    def links(key: str) -> DataFrame:
+        held = df.where(F.col(key).isNotNull()).select(F.col(id_col).alias("node"), F.col(key).alias("key"))
+        return held.join(held.groupBy("key").agg(F.min("node").alias("first")), "key").select("node", "first")
+
+    roots = component_roots(reduce(DataFrame.unionByName, map(links, key_cols)), "node", "first")
+    labels = df.select(F.col(id_col).alias("node")).join(roots, "node", "left") \
+        .select("node", F.coalesce("root", "node").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select(F.col("node").alias(id_col), "cluster_id", "cluster_size")
