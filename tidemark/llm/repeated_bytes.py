@@ -195,10 +195,11 @@ def _with_fragments(docs: DataFrame, id_col: str, text_col: str, length: int) ->
     Fragments are looked up by content, so rows that share an id may share these lists."""
     key = F.coalesce(F.col(id_col).cast("long"), text_key(F.col(text_col)))
     rows = docs.select(key.alias("id"), F.col(text_col).cast("binary").alias("text"))
-    found = rows.mapInArrow(_fragment_rows(length), "id long, anchor long, fragment long")
+    found = stored(rows.mapInArrow(_fragment_rows(length), "id long, anchor long, fragment long"), "fragments")
     repeated = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("fragment").alias("low"), F.max("fragment").alias("high")) \
         .where("n > 1").drop("n")
-    hits = found.join(repeated, "anchor").groupBy("id", "fragment", (F.col("low") == F.col("high")).alias("same")) \
+    # a join of two tables can be split where one anchor holds many rows; that with an aggregate can't
+    hits = found.join(stored(repeated, "repeated-anchors"), "anchor").groupBy("id", "fragment", (F.col("low") == F.col("high")).alias("same")) \
         .agg(F.count("*").alias("n"))
     hits = stored(hits, "repeated-fragments")
     open_ = hits.where("not same").groupBy("id").agg(F.collect_list("fragment").alias("open"))

@@ -161,8 +161,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
         .withColumn("root", F.coalesce("root", "fingerprint"))
     components = firsts.groupBy("root").agg(F.min("first").alias("component_id"))
-    return rows.join(firsts.join(components, "root").select("fingerprint", "root", "component_id"),
-                     "fingerprint")
+    members = stored(firsts.join(components, "root").select("fingerprint", "root", "component_id"), "fingerprint-groups")
+    return rows.join(members, "fingerprint")
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
