@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 
 #: Bytes of text that are tokenised and packed together.
 BATCH_BYTES = 16 << 20
-_WORDS = re.compile(r"(?= \S)")
+#: Where a text can be cut without changing its tokens: before a word's space, and after a word.
+_WORDS = re.compile(r"(?= \S)|(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=\W)")
 
 
 class WordTokens:
     """Token ids of texts, from the ids of their distinct words.
 
-    The byte-level pre-tokeniser never joins what stands before a space to a word after
-    it, so each word with its space is encoded once.
+    The byte-level pre-tokeniser never joins a word to what stands before its space or after
+    its letters, so each word with its space is encoded once.
     """
 
     def __init__(self, path: str, remember: int = 1_000_000):

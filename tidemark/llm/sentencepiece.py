@@ -82,7 +82,7 @@ class Pieces:
         words = [_WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         if len(self.known) > self.remember:
             self.known.clear()
-        new = sorted(set().union(*words) - self.known.keys())
+        new = sorted(w for w in set().union(*words) if w not in self.known)
         self.known.update(zip(new, self.search(new)))
         return [[k for word in own for k in self.known[word]] for own in words]
 
