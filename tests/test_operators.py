@@ -143,3 +143,21 @@ def test_near_values_brute_force(spark):
     distinct = sorted({v for v in values if len(v) >= 5})
     want = {(a, b, lev(a, b)) for a in distinct for b in distinct if a != b and dels(a) & dels(b)}
     assert got == want
+
+
+def test_long_chains_join_in_few_rounds(spark):
+    n = 10_000
+    df = spark.range(n).selectExpr("id", "cast(id div 2 as string) a", "cast((id + 1) div 2 as string) b")
+    got = connected_components(df, "id", ["a", "b"])
+    assert got.selectExpr("min(cluster_id)", "max(cluster_id)", "min(cluster_size)", "count(*)").first()[:] == (0, 0, n, n)
+
+
+def test_near_contacts_keep_short_values_and_every_match(spark):
+    from tidemark.plans.identity import fuzzy_duplicates
+
+    # contact values made up for the test
+    rows = [(1, "a@b.co", None), (2, "a@b.com", None), (3, "a@b.cm", None), (4, None, "123456789012345"), (5, None, "99123456789012345")]
+    df = spark.createDataFrame(rows, "staging_id long, email_raw string, phone_raw string") \
+        .selectExpr("*", "'Ann' first_name_raw", "'Lee' last_name_raw")
+    got = {(r.staging_id, r.near_staging_id) for r in fuzzy_duplicates(df).collect()}
+    assert got == {(a, b) for a in (1, 2, 3) for b in (1, 2, 3) if a != b}

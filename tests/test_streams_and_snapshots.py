@@ -42,6 +42,40 @@ def test_delivery_upsert_resumes(spark, tmp_path, small_dir):
     assert full.select(cols).exceptAll(got.select(cols)).count() == 0
 
 
+def test_delivery_upsert_takes_files_that_arrive_later(spark, tmp_path, small_dir):
+    staging = spark.read.parquet(os.path.join(small_dir, "staging_customers.parquet"))
+    aliases = spark.read.parquet(os.path.join(small_dir, "city_aliases.parquet"))
+    files = [r.source_file for r in staging.groupBy("source_file").agg(F.min("loaded_at").alias("t")).orderBy("t", "source_file").collect()]
+    # a file made up for the test that holds no row with both an email and a phone
+    bare = staging.limit(3).withColumns({"source_file": F.lit("bare.csv"), "email_raw": F.lit(None).cast("string"),
+                                         "staging_id": F.col("staging_id") + 10**9})
+    root, cols = str(tmp_path / "late"), None
+    for part in (bare, staging.where(F.col("source_file").isin(files[:3])).unionByName(bare), staging.unionByName(bare)):
+        got = upsert_deliveries(spark, part, aliases, root, fold_after=4)
+        full = E.run_customer_etl(part, aliases, str(tmp_path / f"batch{part.count()}"), dt.datetime(2026, 1, 1))["final_customers"]
+        cols = [c for c in got.columns if c not in ("customer_id", "loaded_at")]
+        assert got.select(cols).exceptAll(full.select(cols)).count() == 0
+        assert full.select(cols).exceptAll(got.select(cols)).count() == 0
+
+
+def test_payments_are_credited_when_their_rental_arrives(spark, tmp_path):
+    from tidemark.streaming.feeds import payment_daily_revenue
+
+    day = dt.datetime(2026, 1, 2, 10)
+    spark.createDataFrame([(1, 10, 5, day), (2, 11, 7, day)], "payment_id long, rental_id long, amount int, payment_date timestamp_ntz") \
+        .withColumn("amount", F.col("amount").cast("decimal(5,2)")).write.parquet(str(tmp_path / "in"))
+    inventory = spark.createDataFrame([(100, 3)], "inventory_id long, store_id long")
+    rental = spark.createDataFrame([(10, 100, day), (11, 100, day)], "rental_id long, inventory_id long, last_update timestamp_ntz")
+
+    def run(known):
+        stream = spark.readStream.schema(spark.read.parquet(str(tmp_path / "in")).schema).parquet(str(tmp_path / "in"))
+        out = payment_daily_revenue(spark, stream, known, inventory, str(tmp_path / "root"))
+        return sorted(((r.store_id, r.payments, int(r.revenue)) for r in out.collect()), key=str)
+
+    assert run(rental.where("rental_id = 10")) == [(3, 1, 5), (None, 1, 7)]
+    assert run(rental) == [(3, 2, 12)]
+
+
 def test_snapshot_restore_verify(spark, tmp_path, small_dir):
     db = {t: spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")) for t in ("renter", "payment")}
     root = str(tmp_path / "snaps")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import ts_text
+from ..functions.times import moment
 
 
 def value_text(df: DataFrame, name: str) -> Column:
@@ -171,5 +172,5 @@ def apply_updates(df: DataFrame, updates: DataFrame, key: str, now, stamp_col: s
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     j = j.withColumns({c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in cols})
     ts_type = df.schema[stamp_col].dataType.simpleString()
-    j = j.withColumn(stamp_col, F.when(hit, F.lit(now).cast(ts_type)).otherwise(F.col(stamp_col)))
+    j = j.withColumn(stamp_col, F.when(hit, moment(now).cast(ts_type)).otherwise(F.col(stamp_col)))
     return j.withColumn("updated", hit).select(*df.columns, "updated")

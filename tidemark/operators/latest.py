@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import moment as literal
+
 
 def latest_per_key(df: DataFrame, key, version: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version`` value.
@@ -30,7 +32,7 @@ def upsert_latest(current: DataFrame | None, updates: DataFrame, key, version: s
 
 def as_of(df: DataFrame, key, version: str, moment) -> DataFrame:
     """The state of a versioned feed at ``moment``: rows written later are ignored."""
-    return latest_per_key(df.where(F.col(version) <= F.lit(moment)), key, version)
+    return latest_per_key(df.where(F.col(version) <= literal(moment)), key, version)
 
 
 def table_as_of(base: DataFrame, changes: DataFrame, key, moment, time_col: str = "changed_at",
@@ -47,7 +49,7 @@ def table_as_of(base: DataFrame, changes: DataFrame, key, moment, time_col: str
     b = base.select(*cols, F.lit(None).cast("string").alias("_op"),
                     F.lit(None).cast(changes.schema[time_col].dataType).alias("_t"),
                     F.lit(None).cast("long").alias("_s"))
-    c = changes.where(F.col(time_col) <= F.lit(moment)).select(
+    c = changes.where(F.col(time_col) <= literal(moment)).select(
         *cols, F.col(op_col).alias("_op"), F.col(time_col).alias("_t"), F.col(seq_col).cast("long").alias("_s"))
     rank = F.struct(F.col("_t").isNotNull(), F.col("_t"), F.col("_s"))
     row = F.struct(*[F.col(x) for x in cols if x not in keys], F.col("_op"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import cleaning as C
+from ..functions.times import moment
 from ..operators.ordering import number_rows
 from ..operators.partitioning import spread_if_narrow
 from ..sources.tables import write_table
@@ -199,11 +200,11 @@ def route_rows(candidates: DataFrame, run_time) -> tuple[DataFrame, DataFrame]:
         F.col("_n").alias("customer_id"), F.col("staging_id").alias("source_staging_id"), "full_name", "email",
         "phone", "age", "age_group", "customer_segment", "city", "country_code", "order_date", "product_id",
         "quantity", "unit_price", C.order_amount("quantity", "unit_price").cast("decimal(12,2)").alias("total_amount"),
-        F.lit(run_time).cast("timestamp").alias("loaded_at"),
+        moment(run_time).cast("timestamp").alias("loaded_at"),
     ).to(FINAL_SCHEMA)
     rejected = numbered.where(F.col("reject_reason").isNotNull()).select(
         (F.col("_n") - F.lit(accepted_count)).alias("rejected_id"), "staging_id", "reject_reason",
-        raw_record_json().alias("raw_record"), F.lit(run_time).cast("timestamp").alias("rejected_at"),
+        raw_record_json().alias("raw_record"), moment(run_time).cast("timestamp").alias("rejected_at"),
     ).to(REJECTED_SCHEMA)
     return final, rejected
 
@@ -282,7 +283,7 @@ def quality_log(candidates: DataFrame, final: DataFrame, rejected: DataFrame,
     ])).alias("r")).select("r.*")
     return rows.select(
         "log_id", F.lit(run_name).alias("run_name"), "stage", "metric_name", "metric_value",
-        F.lit("count").alias("metric_unit"), F.lit(run_time).cast("timestamp").alias("measured_at"),
+        F.lit("count").alias("metric_unit"), moment(run_time).cast("timestamp").alias("measured_at"),
     ).to(QUALITY_LOG_SCHEMA)
 
 

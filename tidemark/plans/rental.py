@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import capitalize_first, sorted_join, trim_spaces
+from ..functions.times import moment
 from ..operators.joins import broadcast_if_small
 from ..operators.latest import latest_per_key
 
@@ -128,7 +129,7 @@ def customer_balance(renter: DataFrame, rental: DataFrame, inventory: DataFrame,
     payments are aggregated per customer separately before meeting, so neither sum
     is multiplied by the other side's rows.
     """
-    at = F.lit(at).cast("timestamp_ntz")
+    at = moment(at)
     cur = current_rentals(rental, ["rental_date", "inventory_id", "customer_id", "return_date"]).where(
         F.col("rental_date") <= at)
     terms = inventory.select("inventory_id", "film_id").join(
@@ -145,7 +146,7 @@ def customer_balance(renter: DataFrame, rental: DataFrame, inventory: DataFrame,
         .groupBy("customer_id").agg(F.sum("amount").alias("payments"))
     out = renter.select("customer_id").join(fees, "customer_id", "left").join(paid, "customer_id", "left")
     rental_fees = F.coalesce(F.col("rental_fees"), F.lit(0)).cast("decimal(18,2)")
-    late_fees = F.floor(F.coalesce(F.col("late_micros"), F.lit(0)) / DAY_MICROS).cast("decimal(18,2)")
+    late_fees = F.call_function("div", F.coalesce(F.col("late_micros"), F.lit(0)), F.lit(DAY_MICROS)).cast("decimal(18,2)")
     payments = F.coalesce(F.col("payments"), F.lit(0)).cast("decimal(18,2)")
     return out.select(
         "customer_id", rental_fees.alias("rental_fees"), late_fees.alias("late_fees"),
@@ -169,15 +170,15 @@ def rewards_report(payment: DataFrame, renter: DataFrame, as_of, min_purchases=2
         y, m = y - 1, m + 12
     start = dt.datetime(y, m, 1)
     end = dt.datetime(y + (m == 12), m % 12 + 1, 1)
-    p = unique_payments(payment, (F.col("payment_date") >= F.lit(start).cast("timestamp_ntz"))
-                        & (F.col("payment_date") < F.lit(end).cast("timestamp_ntz")))
+    p = unique_payments(payment, (F.col("payment_date") >= moment(start))
+                        & (F.col("payment_date") < moment(end)))
     qualified = p.groupBy("customer_id").agg(F.count("*").alias("n"), F.sum("amount").alias("s")).where(
         (F.col("n") > F.lit(min_purchases)) & (F.col("s") > F.lit(str(min_amount)).cast("decimal(18,2)")))
     return renter.join(qualified.select("customer_id"), "customer_id", "left_semi")
 
 
 def overdue_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame, at) -> DataFrame:
-    at = F.lit(at).cast("timestamp_ntz")
+    at = moment(at)
     cur = current_rentals(rental, ["rental_date", "return_date", "inventory_id", "customer_id"]).where(
         (F.col("rental_date") <= at) & (F.col("return_date").isNull() | (F.col("return_date") > at)))
     terms = inventory.select("inventory_id", "film_id").join(film.select("film_id", "rental_duration"), "film_id")
@@ -187,7 +188,7 @@ def overdue_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame, at
     r = r.withColumn("_at", at)
     return r.select(
         "rental_id", "customer_id", "inventory_id", "film_id", "rental_date", "due",
-        F.floor(micros_between("due", "_at") / DAY_MICROS).cast("long").alias("days_overdue"),
+        F.call_function("div", micros_between("due", "_at"), F.lit(DAY_MICROS)).cast("long").alias("days_overdue"),
     )
 
 
@@ -243,7 +244,7 @@ def category_monthly_revenue(payment, rental, inventory, film_category) -> DataF
     month_total = per_film_month.join(fc.select("film_id"), "film_id", "left_semi") \
         .groupBy("month").agg(F.sum("amount").alias("_total"))
     return by_cat.join(month_total, "month").select(
-        "category_id", "month", "revenue", (F.col("revenue") / F.col("_total")).cast("double").alias("share"))
+        "category_id", "month", "revenue", F.try_divide("revenue", "_total").cast("double").alias("share"))
 
 
 def payment_reconciliation(payment: DataFrame, rental: DataFrame) -> DataFrame:

@@ -49,12 +49,13 @@ def snapshot_tables(spark: SparkSession, db: dict[str, DataFrame], root: str, da
     base = f"{root.rstrip('/')}/{name}"
     if path_exists(spark, base):
         raise SnapshotError(f"snapshot {name} already exists")
+    created = now if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)
     entries = []
     for table, df in db.items():
         start = time.monotonic()
         df.write.mode("errorifexists").parquet(f"{base}/{table}")
         rows = spark.read.parquet(f"{base}/{table}").count()
-        entries.append((name, label, now, table, rows, path_size_bytes(spark, f"{base}/{table}"),
+        entries.append((name, label, created, table, rows, path_size_bytes(spark, f"{base}/{table}"),
                         time.monotonic() - start))
     total = sum(e[5] for e in entries)
     if total <= min_bytes:

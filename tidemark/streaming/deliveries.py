@@ -8,40 +8,29 @@ a newer invalid row still displaces an older valid one.  The published table is
 the valid part of that state, so after the last delivery it holds exactly the
 rows a full run accepts.
 
-Storage is log-structured, so committing a delivery costs work in proportion to
-the delivery, not to the table: each delivery's rows are stored once (cleaned in
-one pass for all deliveries), a commit marker makes the delivery part of the table
-atomically, and every ``compact_every`` deliveries the committed deltas are folded
-into a new base version folder.  Nothing is overwritten or deleted: a write
-interrupted by a stop leaves an uncommitted attempt folder that readers ignore.  The table as of the
-last commit is the base plus the committed deltas after it, reduced per key --
-a partial aggregate.  A restarted run reads the markers and continues with the
-first uncommitted delivery; a committed delivery is never applied again.
+A call first cleans the staging rows that no earlier call has seen, rows of new files and
+later loads of known ones, and stores them by delivery.  A marker file per delivery then
+makes its rows part of the table, all at once; :func:`current_customers` reads the table as
+of the last marker at any time.  Stored deliveries are folded into a base table now and
+then.  Nothing is overwritten or deleted: what a stop leaves unfinished is ignored.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
-from ..operators.joins import broadcast_if_small
+from ..operators.ordering import number_rows
 from ..plans import customer_etl as E
-from ..sources.tables import committed_attempt, list_dir, read_text_file, write_attempt, write_text_file
+from ..sources.tables import committed_attempt, list_dir, write_attempt, write_text_file
 
 RANK_ORDER = ("order_date", "staging_id")
 STATE_COLUMNS = ("email", "phone", "staging_id", "order_date", "valid", "full_name", "age", "age_group",
                  "customer_segment", "city", "country_code", "product_id", "quantity", "unit_price")
-
-
-def delivery_order(staging: DataFrame) -> DataFrame:
-    """One row per delivered file: source_file and its position ``pos`` (0-based)
-    by earliest load time, then name.  As long as the number of files."""
-    firsts = staging.groupBy("source_file").agg(F.min("loaded_at").alias("t"))
-    w = Window.orderBy(F.col("t").asc_nulls_last(), F.col("source_file").asc_nulls_last())
-    return firsts.select("source_file", (F.row_number().over(w) - 1).alias("pos"))
+STATE_SCHEMA = ("email string, phone string, staging_id long, order_date date, valid boolean, full_name string, age int, "
+                "age_group string, customer_segment string, city string, country_code string, product_id int, quantity int, "
+                "unit_price decimal(12,2)")
 
 
 def _ranked_best(df: DataFrame) -> DataFrame:
@@ -69,84 +58,77 @@ def published(state: DataFrame) -> DataFrame:
         F.current_timestamp().alias("loaded_at"))
 
 
-def prepare_deliveries(staging: DataFrame, aliases: DataFrame, path: str) -> list[int]:
-    """Clean every staging row once and store the candidates partitioned by
-    delivery position under ``path``, so each merge step reads only its delivery."""
-    order = broadcast_if_small(delivery_order(staging))
-    rows = staging.join(order, staging.source_file.eqNullSafe(order.source_file), "inner").drop(order.source_file)
-    cands = delivery_candidates(rows, aliases, extra=["pos"])
-    cands.write.mode("errorifexists").partitionBy("pos").parquet(path)
-    return [r.pos for r in order.select("pos").orderBy("pos").collect()]
-
-
-def _prepared(spark: SparkSession, staging: DataFrame, aliases: DataFrame, root: str) -> tuple[str, list[int]]:
-    """The prepared deliveries (folder, positions), preparing them on first use."""
-    marker = f"{root}/_prepared"
-    if read_text_file(spark, marker) is None:
-        path = f"{root}/deliveries/attempt={uuid.uuid4().hex}"
-        positions = prepare_deliveries(staging, aliases, path)
-        write_text_file(spark, marker, path + "\n" + ",".join(map(str, positions)))
-    path, positions = read_text_file(spark, marker).split("\n")
-    return path, [int(p) for p in positions.split(",") if p]
-
-
-def _committed(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(m) for m in list_dir(spark, f"{root}/_commits") if m.isdigit())
-
-
-def _latest_base(spark: SparkSession, root: str) -> tuple[str | None, int]:
-    """Newest committed base version: (folder, last delivery folded in)."""
-    best = (None, -1)
-    for name in list_dir(spark, f"{root}/base"):
-        if name.startswith("upto="):
-            done = committed_attempt(spark, f"{root}/base/{name}")
-            upto = int(name[len("upto="):])
-            if done is not None and upto > best[1]:
-                best = (done, upto)
-    return best
-
-
-def current_state(spark: SparkSession, root: str, prepared: str) -> DataFrame | None:
-    """Newest base plus the committed deltas after it, reduced per key."""
-    base, base_upto = _latest_base(spark, root)
-    parts = [spark.read.parquet(base).select(*STATE_COLUMNS)] if base is not None else []
-    delta_paths = [f"{prepared}/pos={p}" for p in _committed(spark, root) if p > base_upto]
-    if delta_paths:
-        parts.append(spark.read.parquet(*delta_paths).select(*STATE_COLUMNS))
-    if not parts:
-        return None
-    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return _ranked_best(merged)
+def _stored(spark: SparkSession, root: str, part: str) -> list[str]:
+    """Folders of the finished batches of deliveries; ``files`` is written last."""
+    batches = [b for b in list_dir(spark, f"{root}/batches") if committed_attempt(spark, f"{root}/batches/{b}/files")]
+    return [committed_attempt(spark, f"{root}/batches/{b}/{part}") for b in batches]
+
+
+def store_new_deliveries(spark: SparkSession, staging: DataFrame, aliases: DataFrame, root: str) -> int:
+    """Clean and store the rows not seen before; returns the number of deliveries so far.
+
+    Deliveries are numbered by earliest load time, then file name, after those of
+    earlier calls.  A known file delivers again when it has rows with a later load time.
+    """
+    done, count = _stored(spark, root, "files"), 0
+    if done:
+        files = spark.read.parquet(*done)
+        count = files.count()
+        known = files.groupBy("source_file").agg(F.max("loaded").alias("_loaded"), F.lit(True).alias("_known"))
+        same = staging["source_file"].eqNullSafe(known["source_file"])
+        staging = staging.join(known, same, "left").where("_known is null or loaded_at > _loaded") \
+            .select(staging["*"])
+    firsts = staging.groupBy("source_file").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("loaded"))
+    order = number_rows(firsts, [], [F.asc_nulls_last("first"), F.asc_nulls_last("source_file")], "pos", start=count - 1)
+    batch = f"{root}/batches/{len(done):08d}"
+    new = order.count()
+    if new:
+        same = staging["source_file"].eqNullSafe(order["source_file"])
+        rows = staging.join(order, same).select(staging["*"], "pos")
+        write_attempt(delivery_candidates(rows, aliases, extra=["pos"]), f"{batch}/rows")
+        write_attempt(order, f"{batch}/files")
+    return count + new
+
+
+def _committed(spark: SparkSession, root: str) -> int:
+    """How many deliveries are part of the table."""
+    return len([m for m in list_dir(spark, f"{root}/_commits") if m.isdigit()])
+
+
+def _base(spark: SparkSession, root: str) -> tuple[str | None, int]:
+    """The newest base table and the number of deliveries folded into it."""
+    folders = [n for n in list_dir(spark, f"{root}/base") if committed_attempt(spark, f"{root}/base/{n}")]
+    return (committed_attempt(spark, f"{root}/base/{folders[-1]}"), int(folders[-1])) if folders else (None, 0)
+
+
+def _state(spark: SparkSession, root: str) -> DataFrame:
+    """The best-ranked row per key over the base and the deliveries committed after it."""
+    base, folded = _base(spark, root)
+    empty = spark.createDataFrame([], STATE_SCHEMA)
+    state = spark.read.schema(STATE_SCHEMA).parquet(base) if base else empty
+    rows = _stored(spark, root, "rows")
+    if rows:
+        later = (F.col("pos") >= folded) & (F.col("pos") < _committed(spark, root))
+        state = state.unionByName(spark.read.schema(STATE_SCHEMA + ", pos long").parquet(*rows).where(later).drop("pos"))
+    return _ranked_best(state)
+
+
+def current_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customer table as of the last committed delivery."""
+    return published(_state(spark, root))
 
 
 def upsert_deliveries(spark: SparkSession, staging: DataFrame, aliases: DataFrame, root: str,
-                      stop_after: int | None = None, compact_every: int = 16) -> DataFrame:
-    """Apply every uncommitted delivery in order; returns the published table.
+                      stop_after: int | None = None, fold_after: int = 64) -> DataFrame:
+    """Apply every delivery that is not part of the table yet, in order; returns the table.
 
-    ``stop_after`` (optional) stops after that many deliveries in this call, as a
-    stop between deliveries would.
+    ``stop_after`` ends the call after that many deliveries.  ``fold_after`` is the number
+    of deliveries from which on they are folded into a new base table.
     """
-    prepared, positions = _prepared(spark, staging, aliases, root)
-    done = set(_committed(spark, root))
-    applied = 0
-    for pos in positions:
-        if pos in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
+    total, done = store_new_deliveries(spark, staging, aliases, root), _committed(spark, root)
+    for pos in range(done, total if stop_after is None else min(total, done + stop_after)):
         write_text_file(spark, f"{root}/_commits/{pos:08d}", str(pos))
-        applied += 1
-        if applied % compact_every == 0:
-            compact(spark, root, prepared)
-    compact(spark, root, prepared)
-    upto = _committed(spark, root)[-1]
-    table = published(current_state(spark, root, prepared))
-    return spark.read.parquet(write_attempt(table, f"{root}/published/upto={upto}"))
-
-
-def compact(spark: SparkSession, root: str, prepared: str) -> None:
-    """Fold the committed deltas into a new base version (a new folder)."""
-    committed = _committed(spark, root)
-    if not committed or _latest_base(spark, root)[1] == committed[-1]:
-        return
-    write_attempt(current_state(spark, root, prepared), f"{root}/base/upto={committed[-1]}")
+    done = _committed(spark, root)
+    if done - _base(spark, root)[1] >= fold_after:
+        write_attempt(_state(spark, root), f"{root}/base/{done:08d}")
+    return current_customers(spark, root)

@@ -58,25 +58,23 @@ def payment_daily_revenue(spark: SparkSession, payments: DataFrame, rental: Data
                           root: str) -> DataFrame:
     """Revenue per (store, day) from a payment stream; returns the result table.
 
-    Payments are deduplicated by ``payment_id`` in the state store (no watermark:
-    a payment of any age is accepted), credited to the store of the rental's copy
-    through a lookup materialised once before the stream starts, and summed in a
-    streaming aggregate whose updated groups are written per batch.
+    Payments are deduplicated by ``payment_id`` in the state store (no watermark: a
+    payment of any age is accepted) and summed per rental and day in a streaming aggregate
+    whose updated groups are written per batch.  The store is looked up when the sums are
+    read, so a payment is credited as soon as its rental is in the table, in whatever order
+    the two arrive.
     """
-    lookup = current_rentals(rental, ["inventory_id"]).select("rental_id", "inventory_id") \
-        .join(inventory.select("inventory_id", "store_id"), "inventory_id").select("rental_id", "store_id")
-    lookup = spark.read.parquet(write_attempt(lookup, f"{root}/store_lookup"))
-    credited = payments.dropDuplicates(["payment_id"]).join(lookup, "rental_id", "left")
-    agg = credited.groupBy("store_id", F.to_date("payment_date").alias("day")).agg(
+    agg = payments.dropDuplicates(["payment_id"]).groupBy("rental_id", F.to_date("payment_date").alias("day")).agg(
         F.count("*").alias("payments"), F.sum("amount").alias("revenue"))
     run_until_caught_up(agg.writeStream.outputMode("update")
                         .option("checkpointLocation", f"{root}/_checkpoint")
                         .foreachBatch(batch_writer(f"{root}/changes")))
-    changes = read_batches(spark, f"{root}/changes")
-    latest = changes.groupBy("store_id", "day").agg(
+    latest = read_batches(spark, f"{root}/changes").groupBy("rental_id", "day").agg(
         F.max_by(F.struct("payments", "revenue"), F.col("batch_id")).alias("v"))
-    return latest.select("store_id", "day", F.col("v.payments").cast("long").alias("payments"),
-                         F.col("v.revenue").cast("decimal(18,2)").alias("revenue"))
+    stores = current_rentals(rental, ["inventory_id"]).select("rental_id", "inventory_id") \
+        .join(inventory.select("inventory_id", "store_id"), "inventory_id").select("rental_id", "store_id")
+    return latest.join(stores, "rental_id", "left").groupBy("store_id", "day").agg(
+        F.sum("v.payments").cast("long").alias("payments"), F.sum("v.revenue").cast("decimal(18,2)").alias("revenue"))
 
 
 def staging_rejects(spark: SparkSession, staging: DataFrame, root: str) -> DataFrame:
