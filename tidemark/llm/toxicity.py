@@ -36,36 +36,21 @@ def ngrams(text: str | None) -> np.ndarray:
     return np.unique(np.concatenate(list(_buckets(text))))
 
 
-def fit(features: list[np.ndarray], toxic: np.ndarray, rounds: int = 100, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Weights per bucket and the intercept.
-
-    An n-gram whose log ratio lies within three standard errors of zero has the weight
-    zero, as have n-grams that no training text holds.  Without both labels every
-    score is the only label.
-    """
-    weights = np.zeros(1 << BUCKET_BITS, np.float32)
-    positive, negative = toxic.sum(), (1 - toxic).sum()
-    if not positive or not negative:
-        return weights, 10.0 if positive else -10.0
-    buckets, owner = np.concatenate(features), np.repeat(np.arange(len(features)), [len(f) for f in features])
-    hits = np.bincount(buckets, toxic[owner], len(weights)) + 0.5
-    rest = np.bincount(buckets, 1 - toxic[owner], len(weights)) + 0.5
-    ratio = np.log(hits / (positive + 1)) - np.log(rest / (negative + 1))
-    telling = np.abs(ratio) > 3 * np.sqrt(1 / hits + 1 / rest)
-    used = np.flatnonzero(telling)
-    place = np.cumsum(telling) - 1
-    owner, columns = owner[telling[buckets]], place[buckets[telling[buckets]]]
-    values = ratio[used][columns]
-    share = np.where(toxic == 1, 0.5 / positive, 0.5 / negative)
-    at, mean, square = np.zeros(len(used) + 1), 0.0, 0.0
+def fit(features: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, rounds: int = 100, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Weights per n-gram, and the intercept, of a logistic regression on scaled n-grams.
+
+    ``features`` are each text's n-grams as places in ``ratio``.  Both labels weigh the
+    same in all."""
+    owner, columns = np.repeat(np.arange(len(features)), [len(f) for f in features]), np.concatenate(features)
+    values, share = ratio[columns], np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (1 - toxic).sum())
+    at, mean, square = np.zeros(len(ratio) + 1), 0.0, 0.0
     for k in range(1, rounds + 1):
         score = np.bincount(owner, values * at[columns], len(features)) + at[-1]
         error = share * (1 / (1 + np.exp(-score)) - toxic)
-        slope = np.append(np.bincount(columns, values * error[owner], len(used)) + ridge * at[:-1], error.sum())
+        slope = np.append(np.bincount(columns, values * error[owner], len(ratio)) + ridge * at[:-1], error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         at -= 0.02 * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.99**k)) + 1e-6)
-    weights[used] = at[:-1] * ratio[used]
-    return weights, float(at[-1])
+    return at[:-1] * ratio, float(at[-1])
 
 
 def score(text: str | None, weights: np.ndarray, bias: float) -> float:
@@ -80,20 +65,45 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit on at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` holds the ids and labels (0 or 1) to learn from.  The sample's ids are few
-    enough to broadcast, so finding its texts shuffles nothing.  Rows whose id or label is
-    null are not learned from.
+    enough to broadcast, so finding its texts shuffles nothing.  Their n-grams are counted
+    by Spark, and only those that tell the labels apart reach the driver.  Rows whose id or
+    label is null are not learned from; without both labels every score is the only label.
     """
     sample = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(id_col) \
         .agg(F.max(label_col).cast("double").alias("_label")).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows)
     texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(sample), id_col).select("text", "_label")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts with each n-gram by label; bucket -1 counts all texts."""
+        found = np.zeros((2, (1 << BUCKET_BITS) + 1), np.int64)
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["_label"].to_pylist()):
+                found[int(label), ngrams(text.as_py())] += 1
+                found[int(label), -1] += 1
+        at = np.flatnonzero(found.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(np.where(at >> BUCKET_BITS, -1, at)), pa.array(found[0, at]), pa.array(found[1, at])],
+                                         names=["bucket", "clean", "toxic"])
+
+    counts = texts.mapInArrow(count, "bucket long, clean long, toxic long").groupBy("bucket") \
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    weights, all_ = np.zeros(1 << BUCKET_BITS, np.float32), counts.where("bucket = -1").first()
+    if not all_ or not all_.clean or not all_.toxic:
+        return weights, 10.0 if all_ and all_.toxic else -10.0
+    hits, rest = F.col("toxic") + 0.5, F.col("clean") + 0.5
+    ratio = F.log(hits / (all_.toxic + 1)) - F.log(rest / (all_.clean + 1))
+    # n-grams whose log ratio is more than three standard errors from zero; there are 2**BUCKET_BITS at most
+    telling = counts.where("bucket >= 0").select("bucket", ratio.alias("ratio"), (3 * F.sqrt(1 / hits + 1 / rest)).alias("error")) \
+        .where("abs(ratio) > error").orderBy("bucket").select("bucket", "ratio").toPandas()
+    used = telling["bucket"].to_numpy()
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [ngrams(t.as_py()).tobytes() for t in batch["text"]]
+            found = [np.flatnonzero(np.isin(used, ngrams(t.as_py()))).astype(np.int32).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch["_label"]], names=["grams", "label"])
 
-    rows = texts.mapInArrow(run, "grams binary, label double").orderBy("label", F.xxhash64("grams")).limit(2 * sample_rows).collect()
-    return fit([np.frombuffer(r.grams, np.int32) for r in rows], np.array([r.label for r in rows]))
+    rows = texts.mapInArrow(pick, "grams binary, label double").collect()
+    weights[used], bias = fit([np.frombuffer(r.grams, np.int32) for r in rows], np.array([r.label for r in rows]), telling["ratio"].to_numpy())
+    return weights, bias
 
 
 def with_scores(docs: DataFrame, model: tuple[np.ndarray, float], text_col: str = "text", score_col: str = "score") -> DataFrame:
