@@ -49,14 +49,23 @@ class Pieces:
 
     def _follows(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` from characters ends with these two pieces."""
-        parts = list(left + right)
+        scores = self.scores
+        if left + right in scores:
+            return False
+        parts, border = [*left, *right], len(left)
+        pairs = [scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
         while len(parts) > 2:
-            pairs = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            at = int(np.argmax(pairs)) if len(pairs) > 8 else pairs.index(max(pairs))
-            if pairs[at] == -np.inf:
-                return False
+            at = pairs.index(max(pairs))
+            if at == border - 1:
+                return pairs[at] == -np.inf
+            border -= at < border
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right] and left + right not in self.scores
+            del pairs[at]
+            if at:
+                pairs[at - 1] = scores.get(parts[at - 1] + parts[at], -np.inf)
+            if at < len(pairs):
+                pairs[at] = scores.get(parts[at] + parts[at + 1], -np.inf)
+        return True
 
     def search(self, words: list[str]) -> Iterator[list[int]]:
         """Ids of each of the sorted ``words``."""
