@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that are tokenised and packed together.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 #: Where a text can be cut without changing its tokens: before a word's space, and after a word.
 _WORDS = re.compile(r"(?= \S)|(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=\W)")
 
@@ -36,7 +36,7 @@ class WordTokens:
     its letters, so each word with its space is encoded once.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
