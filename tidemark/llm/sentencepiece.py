@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*")
+#: Words with their Latin letters and other characters apart, for models whose pieces never join them.
+_PARTS = re.compile(f"{MARK}*(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[^A-Za-zÀ-ÖØ-öø-ɏ{MARK}]+)|{MARK}+")
 
 
 class Pieces:
@@ -40,7 +42,8 @@ class Pieces:
         self.ids = {self.texts[k]: k for k in plain}
         self.scores = {self.texts[k]: model.get_score(k) for k in plain}
         self.bytes = {int(self.texts[k][3:-1], 16): k for k in range(count) if model.is_byte(k)}
-        self.longest = max(map(len, self.ids))
+        self.words = _WORDS if any(len(_PARTS.findall(piece)) > 1 for piece in self.ids) else _PARTS
+        self.endings = {piece[k:]: False for piece in self.ids for k in range(1, len(piece))} | dict.fromkeys(self.ids, True)
         self.raw = [self.texts[k].replace(MARK, " ").encode() for k in range(count)]
         for value, k in self.bytes.items():
             self.raw[k] = bytes([value])
@@ -69,13 +72,13 @@ class Pieces:
 
     def search(self, words: list[str]) -> Iterator[list[int]]:
         """Ids of each of the sorted ``words``."""
-        states, last, scores, follows = [("", 0)], "", self.scores, self.follows
+        states, last, endings, follows = [("", 0)], "", self.endings, self.follows
         for word in words:
             del states[len(commonprefix((last, word))) + 1:]
             for end in range(len(states), len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                for start in range(end - 1, -1, -1):
                     piece = word[start:end]
-                    if (piece in scores or end - start == 1) and (not start or follows(states[start][0], piece)):
+                    if (endings.get(piece) or end - start == 1) and (not start or follows(states[start][0], piece)):
                         states.append((piece, start))
                         break
             last, path, end = word, [], len(word)
@@ -88,7 +91,7 @@ class Pieces:
         return [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        words = [_WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        words = [self.words.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         if len(self.known) > self.remember:
             self.known.clear()
         new = sorted(w for w in set().union(*words) if w not in self.known)
