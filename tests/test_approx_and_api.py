@@ -1,5 +1,6 @@
 """Approximate jobs stay inside their error bounds; the SQL API agrees with the jobs."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import cleaning as C
 from tidemark.plans import customer_jobs, rental_jobs
-from tidemark.plans.rental import current_rentals, film_categories
+from tidemark.plans.rental import current_rentals, customer_balance, film_categories, rewards_report
 from tidemark.plans.sql_api import register_sql_api
 from tidemark.sources.tables import RENTAL_TABLES, read_tables
 
@@ -82,3 +83,12 @@ def test_sql_api_agrees_with_jobs(spark, source):
     assert held.exceptAll(job).count() == 0 and job.exceptAll(held).count() == 0
     listed = spark.sql("SELECT * FROM sales_by_film_category")
     assert listed.exceptAll(rental_jobs.sales_by_film_category(spark, source)).count() == 0
+    at = dt.datetime(2025, 6, 1)
+    balances = spark.sql("SELECT customer_id, get_customer_balance(customer_id, TIMESTAMP_NTZ'2025-06-01 00:00:00') AS balance FROM renter")
+    job = customer_balance(db["renter"], db["rental"], db["inventory"], db["film"], db["payment"], at).select("customer_id", "balance")
+    assert balances.exceptAll(job).count() == 0 and job.exceptAll(balances).count() == 0
+    rewarded = spark.sql("SELECT customer_id FROM rewards_report(2, 10.00, DATE'2025-06-01')")
+    job = rewards_report(db["payment"], db["renter"], at.date()).select("customer_id")
+    assert job.count() > 0 and rewarded.exceptAll(job).count() == 0 and job.exceptAll(rewarded).count() == 0
+    with pytest.raises(Exception, match="must not be 0"):
+        spark.sql("SELECT * FROM rewards_report(0, 10.00, DATE'2025-06-01')").collect()
