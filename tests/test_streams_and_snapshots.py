@@ -58,6 +58,25 @@ def test_delivery_upsert_takes_files_that_arrive_later(spark, tmp_path, small_di
         assert full.select(cols).exceptAll(got.select(cols)).count() == 0
 
 
+def test_delivery_upsert_takes_rows_of_known_files_whatever_their_load_time(spark, tmp_path, small_dir):
+    staging = spark.read.parquet(os.path.join(small_dir, "staging_customers.parquet"))
+    aliases = spark.read.parquet(os.path.join(small_dir, "city_aliases.parquet"))
+    # load times made up for the test: the second half arrives with none, an earlier or an equal one
+    late, time = F.col("staging_id") % 2 == 1, F.lit(dt.datetime(2026, 1, 1))
+    staging = staging.withColumn("loaded_at", F.when(~late, time).when(F.col("staging_id") % 3 == 0, time)
+                                 .when(F.col("staging_id") % 3 == 1, time - F.expr("interval 1 day")))
+    root = str(tmp_path / "known")
+    upsert_deliveries(spark, staging.where(~late), aliases, root)
+    got = upsert_deliveries(spark, staging, aliases, root)
+    full = E.run_customer_etl(staging, aliases, str(tmp_path / "batch"), dt.datetime(2026, 1, 1))["final_customers"]
+    cols = [c for c in got.columns if c not in ("customer_id", "loaded_at")]
+    assert got.select(cols).exceptAll(full.select(cols)).count() == 0
+    assert full.select(cols).exceptAll(got.select(cols)).count() == 0
+    commits = os.listdir(f"{root}/_commits")
+    upsert_deliveries(spark, staging, aliases, root)
+    assert os.listdir(f"{root}/_commits") == commits
+
+
 def test_payments_are_credited_when_their_rental_arrives(spark, tmp_path):
     from tidemark.streaming.feeds import payment_daily_revenue
 

@@ -8,8 +8,8 @@ a newer invalid row still displaces an older valid one.  The published table is
 the valid part of that state, so after the last delivery it holds exactly the
 rows a full run accepts.
 
-A call first cleans the staging rows that no earlier call has seen, rows of new files and
-later loads of known ones, and stores them by delivery.  A marker file per delivery then
+A call first cleans the staging rows whose ``staging_id`` no earlier call has seen, of new
+files and of known ones, and stores them by delivery.  A marker file per delivery then
 makes its rows part of the table, all at once; :func:`current_customers` reads the table as
 of the last marker at any time.  Stored deliveries are folded into a base table now and
 then.  Nothing is overwritten or deleted: what a stop leaves unfinished is ignored.
@@ -31,21 +31,22 @@ STATE_COLUMNS = ("email", "phone", "staging_id", "order_date", "valid", "full_na
 STATE_SCHEMA = ("email string, phone string, staging_id long, order_date date, valid boolean, full_name string, age int, "
                 "age_group string, customer_segment string, city string, country_code string, product_id int, quantity int, "
                 "unit_price decimal(12,2)")
+STORED_SCHEMA = STATE_SCHEMA + ", pos long"
 
 
 def _ranked_best(df: DataFrame) -> DataFrame:
-    """Per (email, phone): the best-ranked row (both keys present)."""
+    """Per (email, phone): the best-ranked row.  Rows without either take no part."""
     rank = F.struct(F.col("order_date").isNotNull(), F.col("order_date"), F.col("staging_id"))
     row = F.struct(*[F.col(c) for c in STATE_COLUMNS if c not in ("email", "phone")])
-    return df.groupBy("email", "phone").agg(F.max_by(row, rank).alias("r")) \
+    return df.where("email is not null and phone is not null").groupBy("email", "phone").agg(F.max_by(row, rank).alias("r")) \
         .select("email", "phone", *[F.col("r." + c).alias(c) for c in STATE_COLUMNS if c not in ("email", "phone")])
 
 
 def delivery_candidates(rows: DataFrame, aliases: DataFrame, extra=()) -> DataFrame:
+    """Every row cleaned, also those without an email or phone."""
     c = C.standardize_city(E.cleaned_fields(rows), "city_raw", aliases)
     valid = E.field_reject_reason().isNull()
-    return c.where(F.col("email").isNotNull() & F.col("phone").isNotNull()) \
-        .withColumn("valid", valid).select(*STATE_COLUMNS, *extra)
+    return c.withColumn("valid", valid).select(*STATE_COLUMNS, *extra)
 
 
 def published(state: DataFrame) -> DataFrame:
@@ -58,35 +59,30 @@ def published(state: DataFrame) -> DataFrame:
         F.current_timestamp().alias("loaded_at"))
 
 
-def _stored(spark: SparkSession, root: str, part: str) -> list[str]:
-    """Folders of the finished batches of deliveries; ``files`` is written last."""
-    batches = [b for b in list_dir(spark, f"{root}/batches") if committed_attempt(spark, f"{root}/batches/{b}/files")]
-    return [committed_attempt(spark, f"{root}/batches/{b}/{part}") for b in batches]
+def _stored(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the finished batches of deliveries."""
+    return [done for b in list_dir(spark, f"{root}/batches") if (done := committed_attempt(spark, f"{root}/batches/{b}/rows"))]
 
 
 def store_new_deliveries(spark: SparkSession, staging: DataFrame, aliases: DataFrame, root: str) -> int:
     """Clean and store the rows not seen before; returns the number of deliveries so far.
 
-    Deliveries are numbered by earliest load time, then file name, after those of
-    earlier calls.  A known file delivers again when it has rows with a later load time.
+    A row is known by its ``staging_id``, so rows of a known file are taken whatever their
+    load time; they are a further delivery of it.  Deliveries are numbered by earliest load
+    time, then file name, after those of earlier calls.
     """
-    done, count = _stored(spark, root, "files"), 0
+    done, count = _stored(spark, root), _committed(spark, root)
     if done:
-        files = spark.read.parquet(*done)
-        count = files.count()
-        known = files.groupBy("source_file").agg(F.max("loaded").alias("_loaded"), F.lit(True).alias("_known"))
-        same = staging["source_file"].eqNullSafe(known["source_file"])
-        staging = staging.join(known, same, "left").where("_known is null or loaded_at > _loaded") \
-            .select(staging["*"])
-    firsts = staging.groupBy("source_file").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("loaded"))
+        seen = spark.read.schema(STORED_SCHEMA).parquet(*done)
+        count = max(count, (seen.agg(F.max("pos")).first()[0] or 0) + 1)
+        staging = staging.join(seen.select("staging_id"), "staging_id", "left_anti").select(staging.columns)
+    firsts = staging.groupBy("source_file").agg(F.min("loaded_at").alias("first"))
     order = number_rows(firsts, [], [F.asc_nulls_last("first"), F.asc_nulls_last("source_file")], "pos", start=count - 1)
-    batch = f"{root}/batches/{len(done):08d}"
     new = order.count()
     if new:
         same = staging["source_file"].eqNullSafe(order["source_file"])
         rows = staging.join(order, same).select(staging["*"], "pos")
-        write_attempt(delivery_candidates(rows, aliases, extra=["pos"]), f"{batch}/rows")
-        write_attempt(order, f"{batch}/files")
+        write_attempt(delivery_candidates(rows, aliases, extra=["pos"]), f"{root}/batches/{len(done):08d}/rows")
     return count + new
 
 
@@ -106,10 +102,10 @@ def _state(spark: SparkSession, root: str) -> DataFrame:
     base, folded = _base(spark, root)
     empty = spark.createDataFrame([], STATE_SCHEMA)
     state = spark.read.schema(STATE_SCHEMA).parquet(base) if base else empty
-    rows = _stored(spark, root, "rows")
+    rows = _stored(spark, root)
     if rows:
         later = (F.col("pos") >= folded) & (F.col("pos") < _committed(spark, root))
-        state = state.unionByName(spark.read.schema(STATE_SCHEMA + ", pos long").parquet(*rows).where(later).drop("pos"))
+        state = state.unionByName(spark.read.schema(STORED_SCHEMA).parquet(*rows).where(later).drop("pos"))
     return _ranked_best(state)
 
 
