@@ -57,5 +57,28 @@ def test_removal_matches_brute_force(spark, monkeypatch):
         assert sorted(map(tuple, got), key=str) == brute(rows, n)
 
 
+def test_transform_counts_copies():
+    some, n = [b"abcdef", b"xyz", b"cdefgh", b""], 4
+    mask = repeated_starts_of(some, n, [2, 3, 1, 2])
+    assert mask == [[0, 1, 2], [], [0], []]
+
+
+def repeated_starts_of(texts, length, copies):
+    mask, at, out = repeated_bytes.repeated_starts(texts, length, copies), 0, []
+    for t in texts:
+        out.append(np.flatnonzero(mask[at:at + len(t) + 1]).tolist())
+        at += len(t) + 1
+    return out
+
+
+def test_every_repeated_fragment_goes_through_the_transform(spark, monkeypatch):
+    rng = random.Random(4)
+    copied = ["".join(rng.choices("abcdefgh ", k=150)) for _ in range(3)]  # made up for the test
+    rows = [(k, copied[k % 3]) for k in range(9)] + [(9, "".join(rng.choices("abcdefgh ", k=150)))]
+    monkeypatch.setattr(repeated_bytes, "repeated_starts", lambda texts, length, copies=None: np.zeros(sum(map(len, texts)) + len(texts), bool))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert repeated_bytes.remove_repeats(df, length=60).where("n_removed > 0").count() == 0
+
+
 def test_empty_table(spark):
     assert repeated_bytes.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -1,15 +1,14 @@
 """Repeated strings of bytes, removed wherever they occur.
 
-Texts fall into fragments (see :mod:`.fragments`).  A fragment that occurs twice is
-repeated as a whole.  Different fragments with one anchor, at the edges of a shared passage,
-are compared through a Burrows-Wheeler transform of all such fragments of a task: a
-breadth-first backward extension finds the length of the prefix that neighbouring suffixes
-share, shortest first, and stops at the wanted length.  What has no length by then is
-repeated.
+Texts fall into fragments (see :mod:`.fragments`).  One copy of each fragment whose anchor
+occurs twice goes, with the number of its copies, through a Burrows-Wheeler transform of all
+such fragments of a task: a breadth-first backward extension finds the length of the prefix
+that neighbouring suffixes share, shortest first, and stops at the wanted length.  What has
+no length by then is repeated, and so is what a fragment with several copies holds.
 
 The fragments of one anchor must be in one transform.  Where they are too many for that, as
-around a phrase that a large part of the texts holds, their windows are compared one by one
-across all tasks instead.
+around a phrase that a large part of the texts holds, they are split by longer anchors until
+they fit.
 """
 
 from __future__ import annotations
@@ -59,15 +58,17 @@ def suffix_order(texts: np.ndarray, left: np.ndarray, longest: int) -> np.ndarra
         width *= 2
 
 
-def repeated_starts(texts: list[bytes], length: int) -> np.ndarray:
+def repeated_starts(texts: list[bytes], length: int, copies: list[int] | None = None) -> np.ndarray:
     """Where strings of ``length`` bytes begin that occur at least twice: a mask over the
-    texts joined with one byte between them (and one at the end)."""
+    texts joined with one byte between them (and one at the end).  ``copies`` is how often
+    each text occurs, by default once."""
     sizes = np.array([len(t) for t in texts])
     joined = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8) + np.uint8(1)  # UTF-8 has no byte 255; it becomes 0
     ends = np.cumsum(sizes + 1) - 1
     left = np.repeat(ends, sizes + 1) - np.arange(len(joined))
     order = suffix_order(joined, left, int(sizes.max()) + 1)
     n = len(order)
+    several = np.repeat(np.ones(len(texts), np.int64) if copies is None else np.asarray(copies), sizes + 1) > 1
     rank = np.empty(n, np.int64)
     rank[order] = np.arange(n)
     before, step = joined[order - 1], rank[order - 1]  # the transform, and where a suffix goes with the byte before it
@@ -93,7 +94,7 @@ def repeated_starts(texts: list[bytes], length: int) -> np.ndarray:
     open_ = shared < 0
     out = np.zeros(n, bool)
     out[order] = open_[:-1] | open_[1:]
-    return out
+    return out | (several & (left >= length))
 
 
 def _fragment_rows(length: int):
@@ -107,41 +108,50 @@ def _fragment_rows(length: int):
     return run
 
 
+PIECES = "fragment long, copies long, start int, size int, piece long, anchor long, content binary"
+
+
 def _contents(length: int):
-    """The bytes of the fragments still to be compared, each once a batch."""
+    """The bytes of the fragments to be compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {}
+            found = []
             for text, open_ in zip(batch["text"], batch["open"]):
-                text = text.as_py()
+                text, wanted = text.as_py(), {x["fragment"]: x["copies"] for x in open_.as_py()}
                 _, starts, ends, anchors, own = _read(text, length)
-                for k in np.flatnonzero(np.isin(own.view(np.int64), np.asarray(open_.values))):
-                    found[int(own[k].view(np.int64))] = int(anchors[k].view(np.int64)), text[starts[k]:ends[k] - 1 + length]
-            columns = list(found), [a for a, _ in found.values()], [c for _, c in found.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))],
-                                             names=["fragment", "anchor", "content"])
+                anchors, own = anchors.view(np.int64), own.view(np.int64)
+                for k in np.flatnonzero(np.isin(own, list(wanted))):
+                    if copies := wanted.pop(int(own[k]), 0):
+                        found.append((int(own[k]), int(anchors[k]), copies, text[starts[k]:ends[k] - 1 + length]))
+            columns = zip(*found) if found else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                                             names=["fragment", "anchor", "copies", "content"])
 
     return run
 
 
 def _compare(length: int):
-    """Rows arrive sorted by anchor; blocks end between anchors."""
-    def block(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        mask, at, out = repeated_starts([c for _, c in rows], length), 0, []
-        for _, content in rows:
-            out.append(np.flatnonzero(mask[at:at + len(content)]).astype(np.int32))
+    """Rows arrive sorted by anchor and fragment; blocks end between anchors."""
+    def block(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        mask, at, out = repeated_starts([c for *_, c in rows], length, [n for _, n, _ in rows]), 0, []
+        for fragment, _, content in rows:
+            starts = np.flatnonzero(mask[at:at + len(content)]).astype(np.int32)
+            if len(starts):
+                out.append((fragment, None if len(starts) == len(content) - length + 1 else starts))
             at += len(content) + 1
-        return pa.RecordBatch.from_arrays([pa.array([f for f, _ in rows], pa.int64()), pa.array(out, pa.list_(pa.int32()))],
+        return pa.RecordBatch.from_arrays([pa.array([f for f, _ in out], pa.int64()), pa.array([x for _, x in out], pa.list_(pa.int32()))],
                                           names=["fragment", "starts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last = [], 0, None
         for batch in batches:
-            for fragment, anchor, content in zip(*(batch[k].to_pylist() for k in ("fragment", "anchor", "content"))):
+            for fragment, anchor, copies, content in zip(*(batch[k].to_pylist() for k in ("fragment", "anchor", "copies", "content"))):
+                if rows and fragment == rows[-1][0]:  # rows that share an id hold it both
+                    continue
                 if size > BLOCK_BYTES and anchor != last:
                     yield block(rows)
                     rows, size = [], 0
-                rows.append((fragment, content))
+                rows.append((fragment, copies, content))
                 size, last = size + len(content), anchor
         if rows:
             yield block(rows)
@@ -149,29 +159,42 @@ def _compare(length: int):
     return run
 
 
-def _windows(length: int):
+def _pieces(length: int, short: int):
+    """Fragments cut into those of anchors of ``short`` bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Hashes(_UNITS[np.frombuffer(c.as_py(), np.uint8)]).windows(length) for c in batch["content"]]
-            sizes = [len(w) for w in found]
-            starts = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)]).astype(np.int32)
-            windows = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch["fragment"].to_numpy(), sizes)), pa.array(starts), pa.array(windows)],
-                                             names=["fragment", "start", "window"])
+            out = []
+            for fragment, copies, content in zip(*(batch[k].to_pylist() for k in ("fragment", "copies", "content"))):
+                starts, ends, anchors, own = fragments(Hashes(_UNITS[np.frombuffer(content, np.uint8)]), short, length)
+                out += [(fragment, copies, a, b - a, piece, anchor, content[a:b - 1 + length]) for a, b, piece, anchor in
+                        zip(starts.tolist(), ends.tolist(), own.view(np.int64).tolist(), anchors.view(np.int64).tolist())]
+            types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out) if out else [[]] * 7, types)],
+                                             names=["fragment", "copies", "start", "size", "piece", "anchor", "content"])
 
     return run
 
 
-def _repeated_parts(contents: DataFrame, length: int) -> DataFrame:
-    """Per fragment the windows (``starts``) that another fragment holds too."""
-    crowded = contents.groupBy("anchor").count().where(F.col("count") > MOST_FRAGMENTS).select("anchor")
-    few = contents.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor") \
-        .select("fragment", "anchor", "content").mapInArrow(_compare(length), "fragment long, starts array<int>")
-    windows = contents.join(crowded, "anchor", "left_semi").select("fragment", "content") \
-        .mapInArrow(_windows(length), "fragment long, start int, window long")
-    twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    many = windows.join(twice, "window").groupBy("fragment").agg(F.collect_list("start").alias("starts"))
-    return few.unionByName(many).where("size(starts) > 0")
+def _repeated_parts(contents: DataFrame, length: int, short: int) -> DataFrame:
+    """Per fragment the windows (``starts``, null for all) that occur at least twice.
+    ``short`` is the length of the anchors."""
+    crowded = stored(contents.groupBy("anchor").count().where(F.col("count") > MOST_FRAGMENTS).select("anchor"), "crowded-anchors")
+    few = contents.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "fragment") \
+        .select("fragment", "anchor", "copies", "content").mapInArrow(_compare(length), "fragment long, starts array<int>")
+    if short == length or crowded.isEmpty():
+        return few
+    longer = (short + length + 1) // 2
+    pieces = stored(contents.join(crowded, "anchor", "left_semi").dropDuplicates(["fragment"]).select("fragment", "copies", "content")
+                    .mapInArrow(_pieces(length, longer), PIECES), "fragment-pieces")
+    again = stored(pieces.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
+    distinct = pieces.join(again, "anchor", "left_semi").groupBy(F.col("piece").alias("fragment")) \
+        .agg(F.first("anchor").alias("anchor"), F.sum("copies").alias("copies"), F.first("content").alias("content"))
+    found = stored(_repeated_parts(stored(distinct, "fragment-contents"), length, longer).withColumnRenamed("fragment", "piece"),
+                   "repeated-pieces")
+    many = pieces.select("fragment", "start", "size", "piece").join(found, "piece") \
+        .select("fragment", F.expr("transform(coalesce(starts, sequence(0, size - 1)), x -> x + start)").alias("starts")) \
+        .groupBy("fragment").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    return few.unionByName(many)
 
 
 def _removed(text: bytes, whole, parts, length: int) -> np.ndarray:
@@ -183,34 +206,31 @@ def _removed(text: bytes, whole, parts, length: int) -> np.ndarray:
     repeated = np.repeat(np.isin(own, np.asarray([] if whole is None else whole)), ends - starts)
     known = {p["fragment"]: p["starts"] for p in ([] if parts is None else parts)}
     for k in np.flatnonzero(np.isin(own, list(known))):
-        some = known[int(own[k])]
-        repeated[starts[k] + np.array(range(ends[k] - starts[k]) if some is None else some)] = True
+        repeated[starts[k] + np.asarray(known[int(own[k])])] = True
     return covered(repeated, length, len(text))
 
 
 def _with_fragments(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
     """``docs`` with ``_whole`` (fragments repeated as a whole) and ``_parts`` (fragments with
-    the windows repeated, null for all), null for texts that repeat nothing.
+    the windows repeated), null for texts that repeat nothing.
 
     Fragments are looked up by content, so rows that share an id may share these lists."""
     key = F.coalesce(F.col(id_col).cast("long"), text_key(F.col(text_col)))
     rows = docs.select(key.alias("id"), F.col(text_col).cast("binary").alias("text"))
     found = stored(rows.mapInArrow(_fragment_rows(length), "id long, anchor long, fragment long"), "fragments")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("fragment").alias("low"), F.max("fragment").alias("high")) \
-        .where("n > 1").drop("n")
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     # a join of two tables can be split where one anchor holds many rows; that with an aggregate can't
-    hits = found.join(stored(repeated, "repeated-anchors"), "anchor").groupBy("id", "fragment", (F.col("low") == F.col("high")).alias("same")) \
-        .agg(F.count("*").alias("n"))
+    hits = found.join(stored(repeated, "repeated-anchors"), "anchor").groupBy("id", "fragment").agg(F.count("*").alias("n"))
     hits = stored(hits, "repeated-fragments")
-    open_ = hits.where("not same").groupBy("id").agg(F.collect_list("fragment").alias("open"))
+    open_ = hits.groupBy("fragment").agg(F.min("id").alias("id"), F.sum("n").alias("copies")) \
+        .groupBy("id").agg(F.collect_list(F.struct("fragment", "copies")).alias("open"))
     contents = rows.join(open_, "id").select("text", "open") \
-        .mapInArrow(_contents(length), "fragment long, anchor long, content binary").dropDuplicates(["fragment"])
-    twice = hits.where("not same").groupBy("fragment").agg(F.sum("n").alias("n")).where("n > 1").select("fragment")
-    parts = _repeated_parts(stored(contents, "fragment-contents"), length).join(twice, "fragment", "left_anti") \
-        .unionByName(twice.withColumn("starts", F.lit(None).cast("array<int>")))
-    whole = hits.where("same").groupBy("id").agg(F.collect_list("fragment").alias("_whole"))
-    partly = hits.where("not same").join(parts, "fragment").groupBy("id").agg(F.collect_list(F.struct("fragment", "starts")).alias("_parts"))
-    lists = stored(whole.join(partly, "id", "full").withColumnRenamed("id", "_key"), "repeats-by-document")
+        .mapInArrow(_contents(length), "fragment long, anchor long, copies long, content binary")
+    parts = stored(_repeated_parts(stored(contents, "fragment-contents"), length, length // SHORTER), "repeated-parts")
+    lists = hits.join(parts, "fragment").groupBy("id").agg(
+        F.collect_list(F.when(F.col("starts").isNull(), F.col("fragment"))).alias("_whole"),
+        F.collect_list(F.when(F.col("starts").isNotNull(), F.struct("fragment", "starts"))).alias("_parts"))
+    lists = stored(lists.withColumnRenamed("id", "_key"), "repeats-by-document")
     return docs.withColumn("_key", key).join(lists, "_key", "left").drop("_key")
 
 
