@@ -34,6 +34,14 @@ def test_small_buckets_split(spark):
     assert sum(sizes.values()) == 300 and max(sizes.values()) <= 10
 
 
+def test_documents_find_their_entry_through_a_split_directory(spark):
+    rows = [(k, f"text {k % 300}") for k in range(900)]
+    index, postings = exact_dedup.build_index(frame(spark, rows))
+    entries = {(r["bucket"], r["hash"]): r["group_size"] for r in index.collect()}
+    assert len({bucket for bucket, _ in entries}) >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [entries[r["bucket"], r["hash"]] for r in postings.collect()] == [3] * 900
+
+
 def test_split_buckets_halves_only_full_ones():
     assert exact_dedup.split_buckets({0: 3, 1: 3, 7: 1}, 4, max_depth=3) == [0, 1, 2, 4]
     assert exact_dedup.split_buckets({5: 100}, 4, max_depth=3) == [0, 4, 5, 6]

@@ -3,13 +3,14 @@
 Texts are equal when they are identical after every run of white space became one
 space.  Each text hashes to a slot of a directory; a directory entry names a bucket.
 A bucket holding too many distinct hashes is split by one more hash bit, and the
-directory doubles when a split needs a bit it does not have yet.  The tasks that own
-a range of buckets group their rows by hash *and* full text, so different texts with
-one hash stay apart as separate entries of a chain.  The finished index is a Parquet
-table sorted by bucket and hash.
-
-All of it is DataFrame work.  Copies are combined before the shuffle, so a text held
-by a third of the rows reaches its owner as one row per task.
+directory doubles when a split needs a bit it does not have yet.  Each task owns a
+range of buckets and hashes and groups its rows by hash *and* full text, so different
+texts with one hash stay apart as separate entries of a chain.  The finished index is a
+Parquet table sorted by bucket and hash; documents find their entry in it through the
+directory.
+
+All of it is DataFrame work.  Each task that reads texts combines its copies first, so a
+text held by a third of the rows reaches its owner as one row per task.
 """
 
 from __future__ import annotations
@@ -62,12 +63,14 @@ def _with_bucket(rows: DataFrame, firsts: list[int]) -> DataFrame:
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                bucket_entries: int = 1 << 20) -> tuple[DataFrame, DataFrame]:
+                bucket_entries: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Write the index of all texts; returns ``(index, postings)``.
 
     ``index``: one row per distinct normalised text: bucket, hash, text_sha256, keep_id
     (smallest id, null if no row has one), group_size.  ``postings``: one row per
-    input row: id, text_key (of the raw text), hash, text_sha256.
+    input row: id, text_key (of the raw text), hash, text_sha256, bucket.
+    ``bucket_entries`` is the most distinct hashes in a bucket, by default an equal share
+    for each shuffle partition.
     """
     text = normalised(F.col(text_col))
     postings = stored(
@@ -75,13 +78,15 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .select("id", "text_key", F.xxhash64("_text").alias("hash"), F.sha2("_text", 256).alias("text_sha256")),
         "exact-postings")
     slots = postings.select("hash").distinct().groupBy(_slot("hash").alias("slot")).count().collect()
-    firsts = split_buckets({r["slot"]: r["count"] for r in slots}, bucket_entries)
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("_text")).withColumn("hash", F.xxhash64("_text"))
-    chains = _with_bucket(rows, firsts).groupBy("bucket", "hash", "_text") \
-        .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")) \
+    share = -(-sum(r["count"] for r in slots) // int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    firsts = split_buckets({r["slot"]: r["count"] for r in slots}, bucket_entries or share)
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("_text"), F.spark_partition_id().alias("_task"))
+    combined = rows.groupBy("_task", "_text").agg(F.min("id").alias("id"), F.count("*").alias("n")) \
+        .withColumn("hash", F.xxhash64("_text"))
+    chains = _with_bucket(combined, firsts).repartitionByRange("bucket", "hash").groupBy("bucket", "hash", "_text") \
+        .agg(F.min("id").alias("keep_id"), F.sum("n").alias("group_size")) \
         .select("bucket", "hash", F.sha2("_text", 256).alias("text_sha256"), "keep_id", "group_size")
-    index = chains.repartitionByRange("bucket", "hash").sortWithinPartitions("bucket", "hash")
-    return stored(index, "exact-index"), postings
+    return stored(chains.sortWithinPartitions("bucket", "hash"), "exact-index"), _with_bucket(postings, firsts)
 
 
 def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -92,7 +97,7 @@ def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     all marked as kept.  An empty table gives an empty result.
     """
     index, postings = build_index(docs, id_col, text_col)
-    return postings.join(index, ["hash", "text_sha256"]).select(
+    return postings.join(index, ["bucket", "hash", "text_sha256"]).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.expr("id <=> keep_id").alias("kept"), "text_sha256")
 
 
@@ -100,6 +105,6 @@ def first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """One whole row of ``docs`` per distinct text: that with the smallest id, ties to
     the smallest ``text_key``."""
     index, postings = build_index(docs, id_col, text_col)
-    firsts = postings.join(index, ["hash", "text_sha256"]).where("id <=> keep_id") \
+    firsts = postings.join(index, ["bucket", "hash", "text_sha256"]).where("id <=> keep_id") \
         .groupBy("hash", "text_sha256", "id").agg(F.min("text_key").alias("text_key"))
     return keep_rows(docs, firsts, id_col, text_col)
