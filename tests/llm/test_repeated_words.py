@@ -1,7 +1,7 @@
 import random
 from hashlib import sha256
 
-from tidemark.llm.repeated_words import remove_repeats
+from tidemark.llm.repeated_words import levels, remove_repeats
 
 
 def brute(rows, n):
@@ -40,9 +40,13 @@ def test_matches_brute_force(spark):
     made = texts(rng, 150)
     rows = [(k * 3 % 151, t) for k, t in enumerate(made)] + [(None, made[0]), (None, made[5]), (7, None), (7, made[9]), (7, made[9]), (8, "")]
     df = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], "doc_id long, text string, id int, anchor string")
-    for n in (20, 7):
+    for n in (32, 20, 7):
         assert sorted(map(tuple, remove_repeats(df, length=n).collect()), key=str) == brute(rows, n)
 
 
+def test_lengths_double_up_to_half_the_wanted_one():
+    assert levels(50) == [13, 25] and levels(200) == [13, 25, 50, 100] and levels(7) == [4]
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -1,8 +1,9 @@
 """Repeated passages of words, removed from all documents but the first.
 
-The search goes level by level, doubling the length.  Half-length windows, one anchor per
+The search goes level by level, doubling the length.  Short windows, one anchor per
 fragment of a text (see :mod:`.fragments`), are counted over all documents.  Those that one
-document alone holds are dropped.  Where a repeated one stands in the same surroundings
+document alone holds are dropped, and only what is left is looked at with anchors of twice
+the length, up to half the wanted one.  Where a repeated one of these stands in the same surroundings
 everywhere, all its full-length windows are known to be repeated; elsewhere it is extended
 to the full-length windows around it, and these are compared.  Longer repeats consist of
 windows of the wanted length, so the doubling ends there.
@@ -23,6 +24,8 @@ from .fragments import Hashes, covered, fragments
 from .rows import stored
 
 LAST = 2**63 - 1
+#: Words of the shortest anchors, at least: fewer are common to most texts.
+SHORTEST = 8
 
 
 class _Words(dict):
@@ -52,12 +55,27 @@ def _listed(column: pa.Array) -> list[np.ndarray]:
     return [np.asarray(x.values).view(np.uint64) if x.is_valid else np.zeros(0, np.uint64) for x in column]
 
 
-def _fragment_rows(length: int):
+def levels(length: int) -> list[int]:
+    """Lengths of the anchors, each half of the next and the last half of ``length``."""
+    out = [(length + 1) // 2]
+    while (out[0] + 1) // 2 >= SHORTEST:
+        out.insert(0, (out[0] + 1) // 2)
+    return out
+
+
+def _fragment_rows(length: int, short: int, before: int | None = None):
+    """Fragments by anchors of ``short`` words; with ``before``, only where a fragment in
+    ``open``, by anchors of that length, has windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             anchors, prints = [], []
-            for text in batch["text"]:
-                *_, anchor, own = fragments(_read(text.as_py())[1], (length + 1) // 2, length)
+            for text, open_ in zip(batch["text"], _listed(batch["open"]) if before else [None] * len(batch)):
+                hashes = _read(text.as_py())[1]
+                first, _, anchor, own = fragments(hashes, short, length)
+                if before and len(first):
+                    starts, ends, _, known = fragments(hashes, before, length)
+                    left = np.logical_or.reduceat(np.repeat(np.isin(known, open_), ends - starts), first)
+                    anchor, own = anchor[left], own[left]
                 anchors.append(anchor)
                 prints.append(own)
             ids = np.repeat(batch["id"].to_numpy(), [len(a) for a in anchors])
@@ -114,10 +132,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"),
                        F.col(text_col).cast("binary").alias("text"))
-    found = rows.select("id", "text").mapInArrow(_fragment_rows(length), "id long, anchor long, fragment long")
+    columns, (short, *longer) = "id long, anchor long, fragment long", levels(length)
+    found = stored(rows.select("id", "text").mapInArrow(_fragment_rows(length, short), columns), "fragments")
+    for doubled in longer:
+        repeated = found.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+        left = found.join(stored(repeated.select("anchor"), "repeated-anchors"), "anchor").groupBy("id").agg(F.collect_set("fragment").alias("open"))
+        found = stored(rows.join(left, "id").select("id", "text", "open").mapInArrow(_fragment_rows(length, doubled, short), columns), "fragments")
+        short = doubled
     repeated = found.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"),
                                            F.min("fragment").alias("low"), F.max("fragment").alias("high")).where("first < last")
-    hits = found.join(repeated, "anchor").where("low < high or id > first").groupBy("id").agg(
+    # a join of two tables can be split where one anchor holds many rows; that with an aggregate can't
+    hits = found.join(stored(repeated, "repeated-anchors"), "anchor").where("low < high or id > first").groupBy("id").agg(
         F.collect_set(F.when(F.expr("low = high"), F.col("fragment"))).alias("whole"),
         F.collect_set(F.when(F.expr("low < high"), F.col("fragment"))).alias("open"))
     hits = stored(hits, "repeated-fragments")
