@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, language, neighbours, packing, quality, repeated_bytes, repeated_words, sentencepiece, simhash, toxicity
+from . import exact_dedup, hard_negatives, language, neighbours, packing, quality, repeated_bytes, repeated_words, sentencepiece, simhash, \
+    toxicity, vector_codes
 from .rows import stored
+from .vectors import integer_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +96,22 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without strings of 200 bytes that occur more than once."""
     return repeated_bytes.remove_repeats(_table(spark, folder, "documents")) \
         .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def hard_negative_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh counts as the next label."""
+    table = _table(spark, folder, "embeddings").where("label is not null")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label")
+    rows = stored(integer_vectors(table.select(F.col("vec_id").alias("id"), label, F.col("embedding").alias("vector")), "vector", 256), "integer-vectors")
+    return hard_negatives.mine(rows, rows.where("id % 50 = 0"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding and its error; a checksum stands for the codebooks."""
+    table = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    codes, books = vector_codes.encode(stored(integer_vectors(table, "vector", 4096, multiple=8), "integer-vectors"))
+    by_label = stored(codes.groupBy(F.struct("label").alias("key")).agg(F.sum("error").alias("label_error")), "errors-by-label")
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code")
+    checksum = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.withColumn("key", F.struct("label")).join(by_label, "key") \
+        .select(F.col("id").alias("vec_id"), code, "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
