@@ -8,8 +8,8 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, hard_negatives, language, neighbours, packing, quality, repeated_bytes, repeated_words, sentencepiece, simhash, \
-    toxicity, vector_codes
+from . import exact_dedup, hard_negatives, language, licenses, neighbours, packing, quality, repeated_bytes, repeated_words, \
+    sentencepiece, simhash, toxicity, vector_codes
 from .rows import stored
 from .vectors import integer_vectors
 
@@ -115,3 +115,8 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     checksum = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
     return codes.withColumn("key", F.struct("label")).join(by_label, "key") \
         .select(F.col("id").alias("vec_id"), code, "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices of every document (see :mod:`.licenses`)."""
+    return licenses.scan(_table(spark, folder, "documents"))
