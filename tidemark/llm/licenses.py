@@ -1,7 +1,7 @@
 """License notices in texts, found by voting for diagonals.
 
-Every run of words as long as a template's (five at most) is hashed and joined with the same
-runs of the templates.  A match at word p of the text and word t of a template votes for the
+Every run of five words, and of two for templates with fewer than five, is hashed and joined
+with the same runs of the templates.  A match at word p of the text and word t of a template votes for the
 diagonal p - t.  Words that were added to a notice or left out move the rest of it to another
 diagonal close by, so neighbouring diagonals are merged.  What they cover together must be most
 of the template's words.
@@ -40,55 +40,57 @@ NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("mpl", "subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
-#: Words in a run, the share of a template's words to be found, and the words between merged diagonals per word of the template.
-RUN_WORDS = 5
+#: Words in a run: the larger number for every template that has so many.
+RUN_SIZES = (2, 5)
+#: The share of a template's words to be found, and how far merged diagonals are apart, per word of the template.
 LEAST_SHARE = 0.8
 SHIFT = 0.125
-#: A word, in lower case or in any.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_ANY_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between words.
+_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def _runs(text: Column, sizes: list[int]) -> Column:
-    """An array of (size, place, run): every run of words of these sizes, joined by spaces."""
-    words = F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(_WORD), F.lit(0))
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, _BETWEEN), "")
 
-    def of_size(words: Column, n: int) -> Column:
-        run = lambda w, k: F.struct(F.lit(n).alias("run_words"), k.alias("place"), F.concat_ws(" ", F.slice(words, k + 1, n)).alias("run"))
-        return F.slice(F.transform(words, run), 1, F.greatest(F.size(words) - n + 1, F.lit(0)))
 
-    return F.flatten(F.transform(F.array(words), lambda w: F.concat(*(of_size(w, n) for n in sizes))))
+def _runs(rows: DataFrame) -> DataFrame:
+    """The runs of words in the texts of ``rows``: run (its words, joined by spaces), run_words
+    (its size), place and hash, with the other columns.  The last runs of a text are cut short."""
+    def of_size(n: int) -> Column:
+        return F.transform("words", lambda word, k: F.struct(F.lit(n).alias("run_words"), k.alias("place"), F.concat_ws(
+            " ", word, *(F.get("words", k + j) for j in range(1, n))).alias("run")))
 
+    others = [c for c in rows.columns if c != "text"]
+    return rows.withColumn("words", _words(F.translate("text", ascii_uppercase, ascii_lowercase))) \
+        .select(*others, F.explode(F.concat(*map(of_size, RUN_SIZES))).alias("r")) \
+        .select(*others, "r.*", F.xxhash64("r.run_words", "r.run").alias("hash"))
 
-def _templates(spark: SparkSession, phrases: dict[str, str], notices: list[tuple[str, str]]) -> tuple[DataFrame, list[int]]:
-    """One row per run of a template; and the sizes of the runs."""
+
+def _templates(spark: SparkSession, phrases: dict[str, str], notices: list[tuple[str, str]]) -> DataFrame:
+    """One row per run of a template (two words at least)."""
     rows = [(k, label, k < len(phrases), text) for k, (label, text) in enumerate([*((v, k) for k, v in phrases.items()), *notices])]
-    table = spark.createDataFrame(rows, "template int, label string, phrase boolean, text string") \
-        .withColumn("words", F.regexp_count("text", F.lit(_ANY_WORD)))
-    sizes = sorted({min(r["words"], RUN_WORDS) for r in table.select("words").distinct().collect()})
-    runs = table.select("template", "label", "phrase", "words", F.explode(_runs(F.col("text"), sizes)).alias("r")) \
-        .where(F.col("r.run_words") == F.least("words", F.lit(RUN_WORDS)))
-    return runs.select("template", "label", "phrase", "words", F.xxhash64("r.run_words", "r.run").alias("hash"),
-                       F.col("r.run").alias("wanted"), F.col("r.place").alias("at"), F.col("r.run_words").alias("size")), sizes
+    table = spark.createDataFrame(rows, "template int, label string, phrase boolean, text string").withColumn("size", F.size(_words(F.col("text"))))
+    runs = _runs(table).where((F.col("run_words") == F.when(F.col("size") < RUN_SIZES[1], RUN_SIZES[0]).otherwise(RUN_SIZES[1]))
+                              & (F.col("place") + F.col("run_words") <= F.col("size")))
+    return runs.select("template", "label", "phrase", "size", "hash", F.col("run").alias("wanted"), F.col("place").alias("at"))
 
 
 def find_spans(rows: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Where the texts of ``rows`` (``key``, ``text``) hold a template: key, label, phrase (whether
     it is one), place (of its first word, from 0) and share (of the template's words found)."""
-    templates, sizes = _templates(rows.sparkSession, phrases, notices)
-    runs = rows.select("key", F.explode(_runs(F.col("text"), sizes)).alias("r")) \
-        .select("key", "r.place", "r.run", F.xxhash64("r.run_words", "r.run").alias("hash"))
-    votes = runs.join(F.broadcast(templates), "hash").where("run = wanted") \
-        .groupBy("key", "template", "label", "phrase", "words", "size", (F.col("place") - F.col("at")).alias("diagonal")) \
+    templates = _templates(rows.sparkSession, phrases, notices)
+    votes = _runs(rows).join(F.broadcast(templates), "hash").where("run = wanted") \
+        .groupBy("key", "template", "label", "phrase", "size", "run_words", (F.col("place") - F.col("at")).alias("diagonal")) \
         .agg(F.min("place").alias("place"), F.collect_set("at").alias("found"))
     order = Window.partitionBy("key", "template").orderBy("diagonal")
     step = F.col("diagonal") - F.lag("diagonal").over(order)
-    apart = votes.withColumn("new", F.coalesce(step > F.floor(F.col("words") * SHIFT), F.lit(True)).cast("int")) \
+    apart = votes.withColumn("new", F.coalesce(step > F.floor(F.col("size") * SHIFT), F.lit(True)).cast("int")) \
         .withColumn("span", F.sum("new").over(order))
-    spans = apart.groupBy("key", "template", "label", "phrase", "words", "size", "span") \
+    spans = apart.groupBy("key", "template", "label", "phrase", "size", "run_words", "span") \
         .agg(F.min("place").alias("place"), F.flatten(F.collect_list("found")).alias("found"))
-    covered = F.size(F.array_distinct(F.flatten(F.transform("found", lambda t: F.sequence(t, t + F.col("size") - 1)))))
-    return spans.select("key", "label", "phrase", "place", (covered / F.col("words")).alias("share")).where(F.col("share") >= LEAST_SHARE)
+    covered = F.size(F.array_distinct(F.flatten(F.transform("found", lambda t: F.sequence(t, t + F.col("run_words") - 1)))))
+    return spans.select("key", "label", "phrase", "place", (covered / F.col("size")).alias("share")) \
+        .where(F.col("share") >= F.when(F.col("phrase"), 1.0).otherwise(LEAST_SHARE))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] = PHRASES,
@@ -105,10 +107,10 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrase
         .withColumn("key", F.struct("id", text_key("text").alias("text_key")))
     labels = lambda chosen: F.array_join(F.array_sort(F.collect_set(chosen)), ",")
     place = F.when(F.col("phrase"), F.col("place"))
-    found = find_spans(rows, phrases, notices).groupBy("key").agg(
+    found = find_spans(rows.select("key", "text"), phrases, notices).groupBy("key").agg(
         F.count_distinct(place).alias("n_base"), F.min(place).alias("first_word"), F.max(place).alias("last_word"),
         labels(F.when(F.col("phrase"), F.col("label"))).alias("base_labels"), labels(F.col("label")).alias("labels"), F.max("share").alias("score"))
-    return rows.select("id", "key", F.regexp_count("text", F.lit(_ANY_WORD)).cast("long").alias("n_words")).join(found, "key", "left") \
+    return rows.select("id", "key", F.size(_words(F.col("text"))).cast("long").alias("n_words")).join(found, "key", "left") \
         .select(F.col("id").alias(id_col), "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
                 F.col("first_word").cast("long").alias("first_word"), F.col("last_word").cast("long").alias("last_word"),
                 *(F.coalesce(c, F.lit("")).alias(c) for c in ("base_labels", "labels")), F.coalesce("score", F.lit(0.0)).alias("score"))
