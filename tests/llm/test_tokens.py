@@ -9,7 +9,7 @@ from tidemark.llm import packing, sentencepiece
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 # made-up texts: white space runs, other scripts, a special token's name, a long text
-TEXTS = [None, "", " ", "  a  b\n c ", "é́a ½5 a½5 can't's a_b", "😀😀 ab 漢字漢", "<|endoftext|> <s> it's", "aaaaaaaa !!!!!!", "a b, c. " * 3000,
+TEXTS = [None, "", " ", "  a  b\n c ", "é́a ½5 a½5 can't's a_b", "😀😀 ab 漢字漢", "<|endoftext|> <s> it's", "a <|endoftext|> b", "x \n y", "x\n ", "a  b   c  ", "a \u3000 b\u3000 c", "aaaaaaaa !!!!!!", "a b, c. " * 3000,
          "the same text", "the same text", "tab\t\tend\n\n"]
 
 
@@ -20,7 +20,6 @@ def frame(spark, texts):
 def test_pieces_hold_every_id_once(spark):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = packing.pack_documents(frame(spark, TEXTS).repartition(2), path).collect()
     for k, text in enumerate(TEXTS):
         own = sorted((r.start, r.length, r.ids, r.doc_tokens) for r in rows if r.doc_id == k)

@@ -12,6 +12,7 @@ and memory is bounded by the batch.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,47 +24,38 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes of text that are tokenised and packed together.
-BATCH_BYTES = 4 << 20
-#: Where a text can be cut without changing its tokens: before a word's space, and after a word.
-_WORDS = re.compile(r"(?= \S)|(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=\W)")
+from .words import WordIds, slices
+
+#: Parts of a text that have the same tokens alone: letters before another kind of character,
+#: and whatever stands between two spaces.  A part starts with the space before it.
+_PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?!\w)| ?[^ ]+| +(?![^ ])")
+#: A space between other white space, whose tokens depend on the whole run, and safe places to cut such texts.
+_RUN = re.compile(r" (?<=\s )(?:\s|\Z)")
+_CUTS = re.compile(r"(?= \S)|(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=\W)")
 
 
 class WordTokens:
-    """Token ids of texts, from the ids of their distinct words.
+    """Token ids of texts from a byte-level BPE file, each part of a text being encoded once.
 
-    The byte-level pre-tokeniser never joins a word to what stands before its space or after
-    its letters, so each word with its space is encoded once.
+    Names of special tokens in a text become these tokens, as the library has it.
     """
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.remember = remember
-        self.clear()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = WordIds(lambda new: [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)])
 
-    def clear(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+    def parts(self, text: str) -> list[str]:
+        if any(name in text for name in self.special):
+            return [text]
+        return _CUTS.split(text) if _RUN.search(text) else _PARTS.findall(text)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.places) > self.remember:
-            self.clear()
-        words = [_WORDS.split(t) for t in texts]
-        new = list(set().union(*words) - self.places.keys())
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)])
-        out = []
-        for own in words:
-            at = np.fromiter(map(self.places.__getitem__, own), np.int64, len(own))
-            first, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
-            before = np.cumsum(sizes) - sizes
-            out.append(self.ids[np.repeat(first - before, sizes) + np.arange(sizes.sum())])
-        return out
+        ids, ends = self.words.of([self.parts(t) for t in texts])
+        return np.split(ids, ends[1:-1])
 
 
 @lru_cache(1)
@@ -115,14 +107,6 @@ def pack(sizes: list[int], capacity: int, linear: float = 1.0, quadratic: float
     return pieces
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches, cut where their texts exceed ``BATCH_BYTES``."""
-    for batch in batches:
-        sizes = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in batch["text"]]) // BATCH_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]
-        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
-
-
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                    capacity: int = 1024, end_id: int = 0) -> DataFrame:
     """One row per piece of a document: id, start, length, ids (binary, little-endian
@@ -134,7 +118,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 36
-        for batch in _slices(batches):
+        for batch in (b.slice(low, high - low) for b in batches for low, high in slices(b["text"])):
             found = [np.append(ids, np.uint32(end_id)) for ids in _tokens(tokenizer).encode([t or "" for t in batch["text"].to_pylist()])]
             pieces = sorted(pack([len(ids) for ids in found], capacity), key=lambda p: (p[3], p[0], p[1]))
             doc, start, length, sequence = np.array(pieces, np.int64).reshape(-1, 4).T

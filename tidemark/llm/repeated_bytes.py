@@ -39,22 +39,27 @@ def _read(text: bytes | None, length: int):
 
 def suffix_order(texts: np.ndarray, left: np.ndarray, longest: int) -> np.ndarray:
     """Places of the suffixes in order.  ``texts`` are bytes + 1, each text ended by a 0, and
-    ``left`` is the distance to that end.  Equal suffixes are in the order of their texts."""
+    ``left`` is the distance to that end.  Equal suffixes are in the order of their texts.  The
+    length compared doubles from 8 bytes; only suffixes still tied are sorted again."""
     padded = np.append(texts, np.zeros(8, np.uint8)).astype(np.uint64)
     key, open_ = np.zeros(len(texts), np.uint64), np.ones(len(texts), bool)
     for k in range(8):
         open_ = open_ & (left >= k)
         key = (key << np.uint64(8)) | np.where(open_, padded[k:k + len(texts)], np.uint64(0))
-    width = 8
+    order = np.argsort(key, kind="stable")
+    key, tied, width = key[order], np.arange(len(texts)), 8
+    rank = np.empty(len(texts), np.int64)  # of equal suffixes so far, the place of the first
     while True:
-        order = np.argsort(key, kind="stable")
-        new = np.append(True, key[order][1:] != key[order][:-1])
-        rank = np.empty(len(texts), np.uint64)
-        rank[order] = np.cumsum(new)
-        if width >= longest or new.all():
+        new = np.append(True, key[1:] != key[:-1])
+        rank[order[tied]] = tied[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))]
+        tied = tied[~(new & np.append(new[1:], True))]
+        if width >= longest or not len(tied):
             return order
-        after = np.minimum(np.arange(len(texts)) + width, len(texts) - 1)
-        key = (rank << np.uint64(32)) | np.where(left >= width, rank[after], np.uint64(0))
+        own = order[tied]
+        after = np.where(left[own] >= width, rank[np.minimum(own + width, len(texts) - 1)] + 1, 0)
+        key = rank[own] << 32 | after
+        again = np.argsort(key, kind="stable")
+        order[tied], key = own[again], key[again]
         width *= 2
 
 

@@ -1,9 +1,9 @@
 """Encoding to SentencePiece ids and back, with a Viterbi search shared by words.
 
-A text becomes words that each start with the space mark.  The distinct words of a batch
-are sorted, which lists their trie depth-first: a word starts from the forward states of
+A text becomes words that each start with the space mark.  The new distinct words of a batch of
+texts are sorted, which lists their trie depth-first: a word starts from the forward states of
 the characters it shares with the word before.  A state holds the path to its character
-as the last piece and where that began.
+as the last piece and the ids so far.
 
 Merge-based (BPE) models allow a piece after another only if merging both together gives
 the same two pieces.  Under that rule a single path leads to each character, so a path is
@@ -16,23 +16,37 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .words import WordIds, gather, slices
+
 MARK = "▁"
-_WORDS = re.compile(f"{MARK}+[^{MARK}]*")
+#: Lists of ids decoded together.
+ROWS_DECODED = 500
+_WORDS = re.compile(" +[^ ]*")
 #: Words with their Latin letters and other characters apart, for models whose pieces never join them.
-_PARTS = re.compile(f"{MARK}*(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[^A-Za-zÀ-ÖØ-öø-ɏ{MARK}]+)|{MARK}+")
+_PARTS = re.compile(" *(?:[A-Za-zÀ-ÖØ-öø-ɏ]+|[^A-Za-zÀ-ÖØ-öø-ɏ ]+)| +")
+
+
+class _Numbers(dict):
+    """The ids of each piece; a character that is none has those of its bytes."""
+
+    def __init__(self, ids: dict[str, int], of_bytes: dict[int, int]):
+        super().__init__({piece: (k,) for piece, k in ids.items()})
+        self.bytes = of_bytes
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        return tuple(self.bytes[b] for b in piece.encode())
 
 
 class Pieces:
     """The pieces of a BPE model with byte fallback, and the ids of words met so far."""
 
-    def __init__(self, path: str, remember: int = 500_000):
+    def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -42,12 +56,14 @@ class Pieces:
         self.ids = {self.texts[k]: k for k in plain}
         self.scores = {self.texts[k]: model.get_score(k) for k in plain}
         self.bytes = {int(self.texts[k][3:-1], 16): k for k in range(count) if model.is_byte(k)}
-        self.words = _WORDS if any(len(_PARTS.findall(piece)) > 1 for piece in self.ids) else _PARTS
+        self.words = _WORDS if any(len(_PARTS.findall(piece.replace(MARK, " "))) > 1 for piece in self.ids) else _PARTS
         self.endings = {piece[k:]: False for piece in self.ids for k in range(1, len(piece))} | dict.fromkeys(self.ids, True)
-        self.raw = [self.texts[k].replace(MARK, " ").encode() for k in range(count)]
+        raw = [self.texts[k].replace(MARK, " ").encode() for k in range(count)]
         for value, k in self.bytes.items():
-            self.raw[k] = bytes([value])
-        self.remember, self.known = remember, {}
+            raw[k] = bytes([value])
+        self.raw, self.raw_ends = np.frombuffer(b"".join(raw), np.uint8), np.append(0, np.cumsum([len(r) for r in raw]))
+        self.numbers = _Numbers(self.ids, self.bytes)
+        self.known = WordIds(self._new_words)
         self.follows = lru_cache(2_000_000)(self._follows)
 
     def _follows(self, left: str, right: str) -> bool:
@@ -70,36 +86,39 @@ class Pieces:
                 pairs[at] = scores.get(parts[at] + parts[at + 1], -np.inf)
         return True
 
-    def search(self, words: list[str]) -> Iterator[list[int]]:
+    def search(self, words: list[str]) -> Iterator[tuple[int, ...]]:
         """Ids of each of the sorted ``words``."""
-        states, last, endings, follows = [("", 0)], "", self.endings, self.follows
+        states, last, endings, follows, numbers = [("", ())], "", self.endings, self.follows, self.numbers
         for word in words:
-            del states[len(commonprefix((last, word))) + 1:]
-            for end in range(len(states), len(word) + 1):
+            shared = len(states) - 1
+            while last[:shared] != word[:shared]:
+                shared -= 1
+            del states[shared + 1:]
+            for end in range(shared + 1, len(word) + 1):
                 for start in range(end - 1, -1, -1):
                     piece = word[start:end]
-                    if (endings.get(piece) or end - start == 1) and (not start or follows(states[start][0], piece)):
-                        states.append((piece, start))
-                        break
-            last, path, end = word, [], len(word)
-            while end:
-                piece, end = states[end]
-                path.append(piece)
-            yield [k for piece in reversed(path) for k in self._numbers(piece)]
-
-    def _numbers(self, piece: str) -> list[int]:
-        return [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        words = [self.words.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.known) > self.remember:
-            self.known.clear()
-        new = sorted(w for w in set().union(*words) if w not in self.known)
-        self.known.update(zip(new, self.search(new)))
-        return [[k for word in own for k in self.known[word]] for own in words]
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join([self.raw[k] for k in ids]).decode(errors="replace")[1:]
+                    if endings.get(piece) or end - start == 1:
+                        before, ids = states[start]
+                        if not start or follows(before, piece):
+                            states.append((piece, ids + numbers[piece]))
+                            break
+            last = word
+            yield states[-1][1]
+
+    def _new_words(self, words: list[str]) -> list[tuple[int, ...]]:
+        ordered = sorted(words)
+        found = dict(zip(ordered, self.search([w.replace(" ", MARK) for w in ordered])))
+        return [found[w] for w in words]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts joined, and where each text's ids end, from 0."""
+        return self.known.of([self.words.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts])
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts of ids joined in the same way."""
+        raw, after = gather(self.raw, self.raw_ends, ids)
+        raw, after = raw.tobytes(), after[ends].tolist()
+        return [raw[a + 1:b].decode(errors="replace") for a, b in zip(after, after[1:])]
 
 
 @lru_cache(1)
@@ -109,9 +128,11 @@ def _pieces(path: str) -> Pieces:
 
 def encode(docs: DataFrame, model: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with the ids of each text.  Null and empty texts have none."""
-    @F.udf("array<int>", useArrow=True)
-    def ids(text):
-        return _pieces(model).encode([text or ""])[0]
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        parts = [_pieces(model).encode([t or "" for t in texts[a:b].to_pylist()]) for a, b in slices(texts)]
+        ends = np.cumsum(np.concatenate([[0], *(np.diff(ends) for _, ends in parts)])).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.uint32), *(own for own, _ in parts)]).astype(np.int32))
 
     return docs.withColumn(ids_col, ids(F.col(text_col)))
 
@@ -119,8 +140,12 @@ def encode(docs: DataFrame, model: str, text_col: str = "text", ids_col: str = "
 def decode(docs: DataFrame, model: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """``docs`` with the text of each id list: what was encoded, as the model has no
     normalisation but the space mark, which comes back as a space."""
-    @F.udf("string", useArrow=True)
-    def text(ids):
-        return _pieces(model).decode(ids)
+    @F.arrow_udf("string")
+    def text(ids: pa.Array) -> pa.Array:
+        ends = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
+        values = ids.flatten().to_numpy(zero_copy_only=False)
+        rows = range(0, len(ids), ROWS_DECODED)
+        return pa.array([t for a in rows for own in [ends[a:a + ROWS_DECODED + 1]] for t in _pieces(model).decode(values[own[0]:own[-1]], own - own[0])],
+                        pa.string())
 
     return docs.withColumn(text_col, text(F.col(ids_col)))
