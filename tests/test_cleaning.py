@@ -124,6 +124,14 @@ def test_routing_edge_cases(spark, tmp_path):
     assert (recon.staging_count, recon.final_count, recon.rejected_count) == (8, 2, 6)
 
 
+def test_far_future_load_time(spark, tmp_path):
+    aliases = spark.createDataFrame([("ankara", "Ankara", "TR")], "city_alias string, city_name string, country_code string")
+    staging = _staging(spark, [_row(1), _row(2)]).withColumn("loaded_at", F.expr("timestamp'9999-12-31 23:59:59'"))
+    out = E.run_customer_etl(staging, aliases, str(tmp_path / "run"), dt.datetime(2026, 1, 1))
+    assert out["final_customers"].count() == 1 and out["rejected_records"].count() == 1
+    assert {tuple(r) for r in E.ranked_candidates(staging, aliases).select("source_staging_id", "rn").collect()} == {(2, 1), (1, 2)}
+
+
 def test_empty_input(spark, tmp_path):
     aliases = spark.createDataFrame([("ankara", "Ankara", "TR")], "city_alias string, city_name string, country_code string")
     out = E.run_customer_etl(_staging(spark, []), aliases, str(tmp_path / "run"), dt.datetime(2026, 1, 1))

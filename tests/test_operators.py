@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.clusters import connected_components
 from tidemark.operators.integrity import apply_updates, check_foreign_key, check_unique, check_values
 from tidemark.operators.latest import latest_per_key
-from tidemark.operators.ordering import number_rows
+from tidemark.operators.ordering import number_rows, running_sums
 from tidemark.operators.search import search_lookup, search_vectors
 
 
@@ -29,6 +29,21 @@ def test_number_rows_hot_group_and_partitioning(spark):
         assert {r.id: r.rn for r in got} == expect
 
 
+def test_running_sums_across_partitions(spark):
+    # one group holds most rows, some values are NULL
+    rows = [(None if k % 11 == 0 else "hot" if k % 5 else f"g{k % 3}", k, None if k % 7 == 0 else k % 4) for k in range(400)]
+    df = spark.createDataFrame(rows, "g string, id long, v int")
+    totals, expect = {}, {}
+    for g, k, v in rows:
+        totals[g] = totals.get(g, 0) + (v or 0)
+        expect[k] = totals[g]
+    for parts in (1, 3, 40):
+        got = running_sums(df.repartition(3), ["g"], ["id"], ["v"], num_partitions=parts)
+        assert got.columns == ["g", "id", "v"]
+        assert {r.id: r.v for r in got.collect()} == expect
+    assert running_sums(df.limit(0), ["g"], ["id"], ["v"]).count() == 0
+
+
 def test_number_rows_global_with_start(spark):
     df = spark.createDataFrame([(i, i % 4) for i in range(50)], "id long, k int")
     got = number_rows(df, [], ["k", "id"], out_col="n", start=1000, num_partitions=5).collect()

@@ -146,7 +146,7 @@ def test_staging_stream_counts_every_row_once(spark, tmp_path, medium_dir):
         staging.where(F.col("staging_id") % 3 == n).coalesce(1).write.parquet(str(feed / f"d{n}"))
         got = staging_rejects(spark, spark.readStream.schema(staging.schema).parquet(str(feed / "*")), root)
     assert got.agg(F.sum("row_count")).first()[0] == staging.count()
-    cands = E.cleaned_fields(staging).withColumn("r", E.field_reject_reason())
+    cands = E.cleaned_fields(staging).withColumn("r", E.reject_reason(duplicates=False))
     want = cands.groupBy(F.to_date("loaded_at").alias("load_date"), F.col("r").alias("reject_reason")) \
         .agg(F.count("*").alias("row_count"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -1,9 +1,9 @@
 """Customer-order ETL: staging rows to accepted customers, quarantine and quality log.
 
-The run is one pass of narrow projections (cleaning), one broadcast join (city
-aliases), one skew-safe ordered numbering (duplicate rank), then two filters of
-the stored candidates.  Candidates are written once and read by every later
-stage, so the cleaning is never recomputed.
+Each row is classified once: cleaned in narrow projections, looked up in the city
+aliases, and marked as a duplicate when another row of its (email, phone) is newer,
+which a narrow aggregate tells.  Reports aggregate the classified rows; only a
+run that publishes tables writes and numbers them.
 
 Routing keeps the feed's own semantics: duplicates are ranked *before*
 validation, so an invalid newest row can hold rank 1 and push a valid older row
@@ -117,46 +117,54 @@ def rank_duplicates(df: DataFrame, out_col: str = "rn") -> DataFrame:
     Newest order first, unknown dates last, ties by the higher staging id.  All
     rows are ranked, valid or not.  Rows lacking both email and phone form one
     (possibly very large) group; the numbering operator splits such a group over
-    many tasks.
+    many tasks.  Returns staging_id, email, phone and the rank.
     """
     return number_rows(
-        df, ["email", "phone"],
+        df.select("staging_id", "email", "phone", "order_date"), ["email", "phone"],
         [F.col("order_date").desc_nulls_last(), F.col("staging_id").desc()],
         out_col=out_col,
-    )
+    ).drop("order_date")
+
+
+def contact_fields(staging: DataFrame) -> DataFrame:
+    """The cleaned fields that tell duplicates."""
+    return staging.select("staging_id", C.clean_email("email_raw").alias("email"), C.clean_phone("phone_raw").alias("phone"),
+                          C.clean_date("order_date_raw").alias("order_date"))
+
+
+def newest_orders(contacts: DataFrame) -> DataFrame:
+    """``staging_id`` of the row that :func:`rank_duplicates` ranks first in each (email, phone)."""
+    newest = F.max(F.struct("order_date", "staging_id"))  # NULL dates are the smallest
+    return contacts.groupBy("email", "phone").agg(newest.alias("_row")).select("_row.staging_id")
 
 
-def build_candidates(staging: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every staging row with its cleaned, typed, enriched and ranked fields.
+def classify(staging: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every staging row with its cleaned, typed and enriched fields, ``duplicate`` (a newer
+    row has the same email and phone) and ``reject_reason`` (NULL when accepted).
 
     The raw columns stay on the row so quarantine can emit the raw record without
     joining back to staging.
     """
-    cleaned = C.standardize_city(cleaned_fields(spread_if_narrow(staging)), "city_raw", aliases)
-    return rank_duplicates(cleaned)
+    staging = spread_if_narrow(staging.select(*STAGING_COLUMNS))
+    newest = newest_orders(contact_fields(staging)).withColumn("_newest", F.lit(True))
+    cleaned = C.standardize_city(cleaned_fields(staging), "city_raw", aliases)
+    return cleaned.join(newest, "staging_id", "left").withColumn("duplicate", F.col("_newest").isNull()).drop("_newest") \
+        .withColumn("reject_reason", reject_reason())
 
 
-def reject_reason() -> Column:
-    """The first failing rule of a candidate row; NULL when the row is accepted."""
-    total = C.order_amount("quantity", "unit_price")
-    return (
-        F.when(F.col("first_name_clean").isNull() | F.col("last_name_clean").isNull(), REASON_NAME)
-        .when(F.col("email").isNull(), REASON_EMAIL)
-        .when(F.col("phone").isNull(), REASON_PHONE)
-        .when(F.col("age").isNull(), REASON_AGE)
-        .when(F.col("order_date").isNull(), REASON_DATE)
-        .when(F.col("product_id").isNull(), REASON_PRODUCT)
-        .when(F.col("quantity").isNull(), REASON_QUANTITY)
-        .when(F.col("unit_price").isNull(), REASON_PRICE)
-        .when(F.col("rn") > 1, REASON_DUPLICATE)
-        .when(total > F.lit(C.MAX_MONEY).cast("decimal(12,2)"), REASON_OTHER)
-    )
+def ranked_candidates(staging: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The sixteen candidate fields of every staging row, the duplicate rank among them."""
+    staging = spread_if_narrow(staging.select(*STAGING_COLUMNS))
+    ranks = rank_duplicates(contact_fields(staging)).select("staging_id", "rn")
+    return C.standardize_city(cleaned_fields(staging), "city_raw", aliases).join(ranks, "staging_id") \
+        .select(F.col("staging_id").alias("source_staging_id"), *CANDIDATE_COLUMNS[1:])
 
 
-def field_reject_reason() -> Column:
-    """Like :func:`reject_reason` without the duplicate rule (no ranking needed)."""
+def reject_reason(duplicates: bool = True) -> Column:
+    """The first failing rule of a cleaned row; NULL when the row is accepted.
+    ``duplicates=False`` leaves out the duplicate rule."""
     total = C.order_amount("quantity", "unit_price")
-    return (
+    reason = (
         F.when(F.col("first_name_clean").isNull() | F.col("last_name_clean").isNull(), REASON_NAME)
         .when(F.col("email").isNull(), REASON_EMAIL)
         .when(F.col("phone").isNull(), REASON_PHONE)
@@ -165,8 +173,10 @@ def field_reject_reason() -> Column:
         .when(F.col("product_id").isNull(), REASON_PRODUCT)
         .when(F.col("quantity").isNull(), REASON_QUANTITY)
         .when(F.col("unit_price").isNull(), REASON_PRICE)
-        .when(total > F.lit(C.MAX_MONEY).cast("decimal(12,2)"), REASON_OTHER)
     )
+    if duplicates:
+        reason = reason.when(F.col("duplicate"), REASON_DUPLICATE)
+    return reason.when(total > F.lit(C.MAX_MONEY).cast("decimal(12,2)"), REASON_OTHER)
 
 
 def raw_record_json() -> Column:
@@ -177,30 +187,29 @@ def raw_record_json() -> Column:
     )
 
 
-def candidate_view(candidates: DataFrame) -> DataFrame:
-    """The sixteen candidate fields routing reads."""
-    return candidates.select(F.col("staging_id").alias("source_staging_id"), *CANDIDATE_COLUMNS[1:])
+# ---------------------------------------------------------------- routing
 
 
-# ---------------------------------------------------------------- routing
+def accepted_rows(classified: DataFrame) -> DataFrame:
+    """The classified rows that broke no rule, with their order total."""
+    return classified.where(F.col("reject_reason").isNull()) \
+        .withColumn("total_amount", C.order_amount("quantity", "unit_price").cast("decimal(12,2)"))
 
 
-def route_rows(candidates: DataFrame, run_time) -> tuple[DataFrame, DataFrame]:
-    """Accepted and rejected rows numbered in one sorted pass.
+def route_rows(classified: DataFrame, run_time) -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected rows, each numbered from 1 by staging id.
 
-    Rows are numbered by (rejected?, staging id): accepted rows get 1..A, so
-    ``customer_id`` is the number itself and ``rejected_id`` is the number minus A.
-    One range sort and checkpoint serve both outputs.
+    Only ids are sorted: they are numbered by (rejected?, staging id), so accepted
+    rows get 1..A and ``rejected_id`` is the number minus A.
     """
-    routed = candidates.withColumn("reject_reason", reject_reason())
-    numbered = number_rows(routed, [], [F.col("reject_reason").isNotNull(), F.col("staging_id")], out_col="_n")
-    acc = numbered.where(F.col("reject_reason").isNull())
-    accepted_count = acc.count()
-    final = acc.select(
+    ids = number_rows(classified.select("staging_id", F.col("reject_reason").isNotNull().alias("_rejected")), [],
+                      ["_rejected", "staging_id"], out_col="_n")
+    accepted_count = ids.where("not _rejected").count()
+    numbered = classified.join(ids.select("staging_id", "_n"), "staging_id")
+    final = accepted_rows(numbered).select(
         F.col("_n").alias("customer_id"), F.col("staging_id").alias("source_staging_id"), "full_name", "email",
         "phone", "age", "age_group", "customer_segment", "city", "country_code", "order_date", "product_id",
-        "quantity", "unit_price", C.order_amount("quantity", "unit_price").cast("decimal(12,2)").alias("total_amount"),
-        moment(run_time).cast("timestamp").alias("loaded_at"),
+        "quantity", "unit_price", "total_amount", moment(run_time).cast("timestamp").alias("loaded_at"),
     ).to(FINAL_SCHEMA)
     rejected = numbered.where(F.col("reject_reason").isNotNull()).select(
         (F.col("_n") - F.lit(accepted_count)).alias("rejected_id"), "staging_id", "reject_reason",
@@ -245,14 +254,15 @@ class PublishRefused(RuntimeError):
 # ---------------------------------------------------------------- run
 
 
-def quality_log(candidates: DataFrame, final: DataFrame, rejected: DataFrame,
-                run_name: str, run_time) -> DataFrame:
+def quality_log(classified: DataFrame, run_name: str, run_time) -> DataFrame:
     """The seven before/after metrics as long-format rows, log ids in listed order."""
+    final = accepted_rows(classified)
     norm = F.coalesce(C.normalize_email("email_raw"), F.lit(""))
-    before = candidates.agg(
+    before = classified.agg(
         F.count("*").alias("row_count"),
+        F.count("reject_reason").alias("rejected_count"),
         F.count_if((norm == "") | ~C.valid_email(norm)).alias("invalid_email_count"),
-        F.count_if(F.col("rn") > 1).alias("duplicate_count"),
+        F.count_if("duplicate").alias("duplicate_count"),
     )
     fnorm = F.coalesce(C.normalize_email("email"), F.lit(""))
     after = final.agg(
@@ -260,9 +270,8 @@ def quality_log(candidates: DataFrame, final: DataFrame, rejected: DataFrame,
         F.count_if((fnorm == "") | ~C.valid_email(fnorm)).alias("invalid_email_count"),
         F.count_distinct("email", "phone").alias("distinct_pairs"),
     )
-    rej = rejected.agg(F.count("*").alias("rejected_count"))
     m = before.crossJoin(after.withColumnsRenamed({
-        "row_count": "a_row_count", "invalid_email_count": "a_invalid_email_count"})).crossJoin(rej)
+        "row_count": "a_row_count", "invalid_email_count": "a_invalid_email_count"}))
     metrics = [
         ("before", "row_count", F.col("row_count")),
         ("after", "row_count", F.col("a_row_count")),
@@ -298,8 +307,7 @@ def run_customer_etl(staging: DataFrame, aliases: DataFrame, out_dir: str,
     any violation raises :class:`PublishRefused` and publishes nothing.
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    staging = staging.select(*STAGING_COLUMNS)
-    candidates = write_table(build_candidates(staging, aliases), f"{out_dir}/candidates")
+    candidates = write_table(classify(staging, aliases), f"{out_dir}/candidates")
 
     final, rejected = route_rows(candidates, run_time)
     violations = accepted_violations(final).collect()
@@ -307,24 +315,20 @@ def run_customer_etl(staging: DataFrame, aliases: DataFrame, out_dir: str,
         raise PublishRefused(", ".join(f"{r.rule_name}: {r.violations}" for r in violations))
     final = write_table(final, f"{out_dir}/final_customers", schema=FINAL_SCHEMA)
     rejected = write_table(rejected, f"{out_dir}/rejected_records", schema=REJECTED_SCHEMA)
-    log = write_table(quality_log(candidates, final, rejected, run_name, run_time),
-                      f"{out_dir}/quality_log", schema=QUALITY_LOG_SCHEMA)
+    log = write_table(quality_log(candidates, run_name, run_time), f"{out_dir}/quality_log", schema=QUALITY_LOG_SCHEMA)
     return {
         "candidates": candidates,
         "final_customers": final,
         "rejected_records": rejected,
         "quality_log": log,
-        "reconciliation": reconciliation(candidates, final, rejected),
+        "reconciliation": reconciliation(candidates),
     }
 
 
-def reconciliation(staging: DataFrame, final: DataFrame, rejected: DataFrame) -> DataFrame:
+def reconciliation(classified: DataFrame) -> DataFrame:
     """One row of input and output row counts; staging = final + rejected."""
-    return (
-        staging.agg(F.count("*").alias("staging_count"))
-        .crossJoin(final.agg(F.count("*").alias("final_count")))
-        .crossJoin(rejected.agg(F.count("*").alias("rejected_count")))
-    )
+    return classified.agg(F.count("*").alias("staging_count"), F.count_if(F.col("reject_reason").isNull()).alias("final_count"),
+                          F.count("reject_reason").alias("rejected_count"))
 
 
 # ---------------------------------------------------------------- reports
@@ -343,7 +347,7 @@ def candidate_summary(candidates: DataFrame) -> DataFrame:
     return candidates.agg(
         F.count("*").alias("candidate_count"),
         F.count_if(complete).alias("valid_candidate_count"),
-        F.count_if(F.col("rn") > 1).alias("duplicate_candidate_count"),
+        F.count_if("duplicate").alias("duplicate_candidate_count"),
     )
 
 
@@ -382,14 +386,9 @@ def clean_ratio(recon: DataFrame) -> DataFrame:
     )
 
 
-def source_file_quality(staging: DataFrame, final: DataFrame, rejected: DataFrame) -> DataFrame:
+def source_file_quality(classified: DataFrame) -> DataFrame:
     """Per source file: rows, accepted, rejected, reject share and the top reason."""
-    routed = (
-        final.select(F.col("source_staging_id").alias("staging_id"), F.lit(None).cast("string").alias("reject_reason"))
-        .unionByName(rejected.select("staging_id", "reject_reason"))
-    )
-    rows = staging.select("staging_id", "source_file").join(routed, "staging_id", "left")
-    per_reason = (rows.groupBy("source_file", "reject_reason").agg(F.count("*").alias("n")))
+    per_reason = classified.groupBy("source_file", "reject_reason").agg(F.count("*").alias("n"))
     top = (per_reason.where(F.col("reject_reason").isNotNull())
            .groupBy("source_file")
            .agg(F.min_by("reject_reason", F.struct(-F.col("n"), F.col("reject_reason"))).alias("_x")))

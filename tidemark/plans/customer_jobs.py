@@ -28,6 +28,10 @@ def _run(spark: SparkSession, source_dir: str, job: str) -> dict[str, DataFrame]
     return E.run_customer_etl(staging, aliases, work_dir(spark, job))
 
 
+def _classified(spark: SparkSession, source_dir: str) -> DataFrame:
+    return E.classify(*_feed(spark, source_dir))
+
+
 # ---- field cleaning (one projection each)
 
 def clean_person_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,25 +100,17 @@ def age_groups_and_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 def rank_duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank of each staging row within its cleaned (email, phone) pair, newest order first."""
     staging, _ = _feed(spark, source_dir)
-    keyed = staging.select(
-        "staging_id",
-        C.clean_email("email_raw").alias("email"),
-        C.clean_phone("phone_raw").alias("phone"),
-        C.clean_date("order_date_raw").alias("order_date"),
-    )
-    return E.rank_duplicates(keyed).select("staging_id", "email", "phone", "rn")
+    return E.rank_duplicates(E.contact_fields(staging))
 
 
 def clean_customer_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sixteen cleaned, typed, enriched and ranked fields per staging row that routing reads."""
-    staging, aliases = _feed(spark, source_dir)
-    return E.candidate_view(E.build_candidates(staging.select(*E.STAGING_COLUMNS), aliases))
+    return E.ranked_candidates(*_feed(spark, source_dir))
 
 
 def candidate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of candidates, complete candidates and ranked duplicates before routing."""
-    staging, aliases = _feed(spark, source_dir)
-    return E.candidate_summary(E.build_candidates(staging.select(*E.STAGING_COLUMNS), aliases))
+    return E.candidate_summary(_classified(spark, source_dir))
 
 
 # ---- the run and its outputs
@@ -142,34 +138,32 @@ def quality_metrics_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def acceptance_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shares of staging rows accepted and rejected, in percent."""
-    return E.acceptance_rates(_run(spark, source_dir, "acceptance_rates")["reconciliation"])
+    return E.acceptance_rates(E.reconciliation(_classified(spark, source_dir)))
 
 
 def reject_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined rows per reason: why were records rejected?"""
-    return E.reject_reason_counts(_run(spark, source_dir, "reject_reason_counts")["rejected_records"])
+    return E.reject_reason_counts(_classified(spark, source_dir).where("reject_reason is not null"))
 
 
 def fill_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Percent of accepted rows with a value in each of six key columns."""
-    return E.fill_rates(_run(spark, source_dir, "fill_rates")["final_customers"])
+    return E.fill_rates(E.accepted_rows(_classified(spark, source_dir)))
 
 
 def clean_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted rows and their share of staging."""
-    return E.clean_ratio(_run(spark, source_dir, "clean_ratio")["reconciliation"])
+    return E.clean_ratio(E.reconciliation(_classified(spark, source_dir)))
 
 
 def source_file_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted and rejected rows per delivered file, to find bad deliveries."""
-    staging, aliases = _feed(spark, source_dir)
-    out = E.run_customer_etl(staging, aliases, work_dir(spark, "source_file_quality"))
-    return E.source_file_quality(staging, out["final_customers"], out["rejected_records"])
+    return E.source_file_quality(_classified(spark, source_dir))
 
 
 def accepted_customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted customers and order totals by city, age group and segment."""
-    return E.accepted_customer_summary(_run(spark, source_dir, "accepted_customer_summary")["final_customers"])
+    return E.accepted_customer_summary(E.accepted_rows(_classified(spark, source_dir)))
 
 
 # ---- numbering

@@ -45,7 +45,7 @@ def _ranked_best(df: DataFrame) -> DataFrame:
 def delivery_candidates(rows: DataFrame, aliases: DataFrame, extra=()) -> DataFrame:
     """Every row cleaned, also those without an email or phone."""
     c = C.standardize_city(E.cleaned_fields(rows), "city_raw", aliases)
-    valid = E.field_reject_reason().isNull()
+    valid = E.reject_reason(duplicates=False).isNull()
     return c.withColumn("valid", valid).select(*STATE_COLUMNS, *extra)
 
 

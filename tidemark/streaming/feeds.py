@@ -86,7 +86,7 @@ def staging_rejects(spark: SparkSession, staging: DataFrame, root: str) -> DataF
     """
     def classify(df: DataFrame, batch_id: int) -> DataFrame:
         c = E.cleaned_fields(df)
-        return c.withColumn("reject_reason", E.field_reject_reason()) \
+        return c.withColumn("reject_reason", E.reject_reason(duplicates=False)) \
             .withColumn("load_date", F.to_date("loaded_at"))
 
     def write(df: DataFrame, batch_id: int) -> None:
