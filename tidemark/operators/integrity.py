@@ -133,6 +133,25 @@ def cascade_key_update(parent: DataFrame, key: str, children: dict[str, DataFram
     return out
 
 
+def follow_key_changes(child: DataFrame, column: str, changes: DataFrame) -> DataFrame:
+    """``child`` with its references following ``changes`` (``old_id`` unique, ``new_id``), and
+    ``changed``: whether the row's did.  A NULL ``new_id`` empties the reference, as
+    ON DELETE SET NULL does."""
+    c = changes.select(F.col("old_id").alias("_old"), F.col("new_id").alias("_new"))
+    hit = F.col("_old").isNotNull()
+    return child.join(c, child[column] == c["_old"], "left").withColumn("changed", hit) \
+        .withColumn(column, F.when(hit, F.col("_new")).otherwise(F.col(column))).select(*child.columns, "changed")
+
+
+def renumber_keys(parent: DataFrame, key: str, requests: DataFrame, blockers: DataFrame) -> DataFrame:
+    """Decide requests (``old_id``, ``new_id``) to renumber ``parent``: those whose old id is in
+    ``blockers`` (``old_id`` and any counts) fail, each by itself.  One row per parent row
+    with a request: ``old_id``, ``new_id`` (the old one if blocked), ``blocked`` and the counts."""
+    asked = parent.select(F.col(key).alias("old_id")).join(requests, "old_id").join(blockers.withColumn("_blocks", F.lit(True)), "old_id", "left")
+    blocked = F.col("_blocks").isNotNull()
+    return asked.withColumns({"blocked": blocked, "new_id": F.when(blocked, F.col("old_id")).otherwise(F.col("new_id"))}).drop("_blocks")
+
+
 def changed_rows(df: DataFrame, table: str, key: str, id_cols, key_map: DataFrame) -> DataFrame:
     """Rows whose ``key`` is in ``key_map``: table_name, row_key (old values), old and new id."""
     j = df.join(key_map, df[key] == key_map["old_id"], "inner")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import cleaning as C
 from ..operators.ordering import number_rows
 from ..session import configure, work_dir
+from ..sources.published import new_version, publish
 from ..sources.tables import read_table
 from . import customer_etl as E
 from . import profiling as P
@@ -23,9 +24,19 @@ def _feed(spark: SparkSession, source_dir: str):
     return read_table(spark, source_dir, "staging_customers"), read_table(spark, source_dir, "city_aliases")
 
 
-def _run(spark: SparkSession, source_dir: str, job: str) -> dict[str, DataFrame]:
-    staging, aliases = _feed(spark, source_dir)
-    return E.run_customer_etl(staging, aliases, work_dir(spark, job))
+def refresh_tables(spark: SparkSession, staging: DataFrame, aliases: DataFrame, place: str) -> dict[str, DataFrame]:
+    """A full cleaning run whose tables replace those published at ``place``, all at once.
+
+    Readers find them with :func:`tidemark.sources.published.read_published`.  A run that
+    fails, or whose accepted rows break a rule, leaves the earlier tables in place."""
+    version = new_version(place)
+    tables = E.run_customer_etl(staging, aliases, version)
+    publish(spark, place, version)
+    return tables
+
+
+def _run(spark: SparkSession, source_dir: str, job: str, place: str | None = None) -> dict[str, DataFrame]:
+    return refresh_tables(spark, *_feed(spark, source_dir), place or work_dir(spark, job))
 
 
 def _classified(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,27 +124,27 @@ def candidate_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.candidate_summary(_classified(spark, source_dir))
 
 
-# ---- the run and its outputs
+# ---- the run and its outputs; they replace the tables published at ``place``, if one is given
 
-def customer_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_etl_run(spark: SparkSession, source_dir: str, place: str | None = None) -> DataFrame:
     """Full cleaning run (accepted, quarantine, quality log); returns the load reconciliation."""
-    return _run(spark, source_dir, "customer_etl_run")["reconciliation"]
+    return _run(spark, source_dir, "customer_etl_run", place)["reconciliation"]
 
 
-def accepted_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def accepted_customers(spark: SparkSession, source_dir: str, place: str | None = None) -> DataFrame:
     """Publish the clean, deduplicated customer-order rows with ids and totals."""
-    return _run(spark, source_dir, "accepted_customers")["final_customers"]
+    return _run(spark, source_dir, "accepted_customers", place)["final_customers"]
 
 
-def quarantine_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+def quarantine_rejects(spark: SparkSession, source_dir: str, place: str | None = None) -> DataFrame:
     """Rows routed to quarantine with their first failing reason and raw row as JSON."""
-    return _run(spark, source_dir, "quarantine_rejects")["rejected_records"] \
+    return _run(spark, source_dir, "quarantine_rejects", place)["rejected_records"] \
         .select("rejected_id", "staging_id", "reject_reason", "raw_record")
 
 
-def quality_metrics_log(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_metrics_log(spark: SparkSession, source_dir: str, place: str | None = None) -> DataFrame:
     """The run's seven before/after quality metrics as long-format log rows."""
-    return _run(spark, source_dir, "quality_metrics_log")["quality_log"]
+    return _run(spark, source_dir, "quality_metrics_log", place)["quality_log"]
 
 
 def acceptance_rates(spark: SparkSession, source_dir: str) -> DataFrame:

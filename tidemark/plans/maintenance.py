@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import integrity as I
 from ..operators.search import search_lookup, search_vectors
 from ..session import configure, work_dir
+from ..sources.published import new_version, publish
 from ..sources.tables import FEED_TABLES, RENTAL_TABLES, read_tables, write_table
 from .rental import current_rentals
 
@@ -197,15 +198,20 @@ def load_payment_facts(db: dict[str, DataFrame], out_dir: str) -> dict[str, Data
         cond = F.col(ok).isNull()
         why = F.when(cond, reason) if why is None else why.when(cond, reason)
     flagged = flagged.withColumn("reason", why).drop(*[ok for _, ok in reasons])
+    flagged = write_table(flagged, f"{out_dir}/payment_checked")
     clean = write_table(flagged.where(F.col("reason").isNull()).select(*pay.columns), f"{out_dir}/payment_clean")
     quarantine = write_table(flagged.where(F.col("reason").isNotNull()), f"{out_dir}/payment_quarantine")
     return {"clean": clean, "quarantine": quarantine}
 
 
-def payment_fact_load(spark, source_dir):
-    """Validated payment facts: repeats dropped, broken references quarantined."""
-    db = _db(spark, source_dir)
-    return load_payment_facts(db, work_dir(spark, "payment_fact_load"))["clean"]
+def payment_fact_load(spark, source_dir, place=None):
+    """Validated payment facts: repeats dropped, broken references quarantined.  Both tables
+    replace those published at ``place``, if one is given."""
+    place = place or work_dir(spark, "payment_fact_load")
+    version = new_version(place)
+    tables = load_payment_facts(_db(spark, source_dir), version)
+    publish(spark, place, version)
+    return tables["clean"]
 
 
 def snapshot_all_tables(spark, source_dir, database: str = "rental", label: str = "daily", now=None,

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import configure, work_dir
 from ..sources.tables import RENTAL_TABLES, read_tables, write_table
-from ..operators.latest import as_of as state_as_of
-from . import rental as R
+from ..sources.published import new_version, publish, published_version, read_published
+from ..operators.latest import as_of as state_as_of, upsert_latest
+from . import rental as R, timelines
 
 
 def _db(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -117,10 +118,30 @@ def actor_info(spark, source_dir):
     return R.actor_info(db["actor"], db["film_actor"], db["film"], db["film_category"])
 
 
-def current_rentals(spark, source_dir):
-    """Fold the feed into the current rental table, write it and return it."""
+def current_rentals(spark, source_dir, place=None):
+    """Merge the feed into the current rental table published at ``place`` and return it.
+
+    The newest version of each rental stays, so feeds may overlap and arrive in any order.
+    Without a ``place`` the table starts empty in a fresh folder."""
+    feed = _db(spark, source_dir)["rental"]
+    place = place or work_dir(spark, "current_rentals")
+    known = read_published(spark, place, "rental_current")[0] if published_version(spark, place) else None
+    version = new_version(place)
+    table = write_table(upsert_latest(known, feed, "rental_id", "last_update"), f"{version}/rental_current")
+    publish(spark, place, version)
+    return table
+
+
+def film_stockouts(spark, source_dir, start=dt.datetime(2024, 1, 1), end=dt.datetime(2026, 10, 1)):
+    """How often and how long no copy of a film was on a store's shelf, to decide what to buy."""
+    db = _db(spark, source_dir)
+    return timelines.film_stockouts(db["rental"], db["inventory"], start, end)
+
+
+def customer_account_statement(spark, source_dir):
+    """Each renter's rentals and payments by date, with the balance after each."""
     db = _db(spark, source_dir)
-    return write_table(R.current_rentals(db["rental"]), work_dir(spark, "current_rentals") + "/rental_current")
+    return timelines.account_statement(db["renter"], db["rental"], db["inventory"], db["film"], db["payment"])
 
 
 def rental_state_as_of(spark, source_dir, as_of=dt.datetime(2025, 6, 30, 23, 59, 59, 999999)):

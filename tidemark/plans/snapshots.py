@@ -99,6 +99,45 @@ def restore_snapshot(spark: SparkSession, root: str, target: str, name: str | No
     return spark.createDataFrame(rows, "snapshot string, table_name string, restored_rows bigint")
 
 
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows added and removed between two states of a table: each distinct one with
+    ``_change``, how many more copies it has ``after``.  NULL equals NULL."""
+    signed = after.withColumn("_s", F.lit(1)).unionByName(before.select(*after.columns).withColumn("_s", F.lit(-1)))
+    return signed.groupBy(*after.columns).agg(F.sum("_s").alias("_change")).where("_change != 0")
+
+
+def apply_row_changes(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """The later state from the earlier one and its :func:`row_changes`, repeated rows included."""
+    counts = before.withColumn("_change", F.lit(1).cast("long")).unionByName(changes.select(*before.columns, "_change"))
+    total = counts.groupBy(*before.columns).agg(F.sum("_change").alias("_n")).where("_n > 0")
+    return total.select(*before.columns, F.explode(F.array_repeat(F.lit(0), F.col("_n").cast("int"))).alias("_copy")).drop("_copy")
+
+
+def increment_snapshot(spark: SparkSession, db: dict[str, DataFrame], full: str, target: str) -> None:
+    """Write what changed in the tables of ``db`` since the full snapshot in folder ``full``.
+    Unchanged rows are not written."""
+    for table, df in db.items():
+        row_changes(spark.read.parquet(f"{full}/{table}"), df).write.mode("errorifexists").parquet(f"{target}/{table}")
+
+
+def restore_increment(spark: SparkSession, full: str, increment: str, target: str) -> DataFrame:
+    """Restore a full snapshot and its increment into the fresh folder ``target``.  Returns per
+    table: full_rows, added_rows, removed_rows and restored_rows."""
+    if path_exists(spark, target):
+        raise SnapshotError(f"restore target {target} already exists")
+    out = None
+    for table in list_dir(spark, increment):
+        before, changes = spark.read.parquet(f"{full}/{table}"), spark.read.parquet(f"{increment}/{table}")
+        apply_row_changes(before, changes).write.parquet(f"{target}/{table}")
+        counts = [before.agg(F.count("*").alias("full_rows")),
+                  changes.agg(*(F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)).alias(name)
+                                for n, name in ((F.col("_change"), "added_rows"), (-F.col("_change"), "removed_rows")))),
+                  spark.read.parquet(f"{target}/{table}").agg(F.count("*").alias("restored_rows"))]
+        row = counts[0].crossJoin(counts[1]).crossJoin(counts[2]).select(F.lit(table).alias("table_name"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """One-row DataFrame: counts of both sides and whether they hold the same
     multiset of rows (one shuffle: +1/−1 per row, summed per distinct row)."""
