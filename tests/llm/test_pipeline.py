@@ -18,3 +18,15 @@ def test_stages_on_odd_rows(spark, small_dir):
         ids = {r.doc_id for r in docs.collect()}
         packed = STAGES[-1][1](spark, docs, small_dir).collect()
         assert {r.doc_id for r in packed} == ids and (not packed or -2 in ids)
+
+
+def test_extra_columns_stay_whatever_their_names(spark, small_dir):
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).limit(60)
+    extra = ["_id", "_key", "_score", "score", "row", "id", "key", "text_key", "whole", "parts", "_whole", "_parts", "fingerprint", "root"]
+    docs = docs.selectExpr("*", *(f"doc_id as {name}" for name in extra)).cache()
+    for _, stage in STAGES[:-1]:
+        kept = stage(spark, docs, small_dir)
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(r[name] == r.doc_id for r in rows for name in extra)
+    assert STAGES[-1][1](spark, docs, small_dir).count() >= docs.count()

@@ -216,8 +216,8 @@ def _removed(text: bytes, whole, parts, length: int) -> np.ndarray:
 
 
 def _with_fragments(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
-    """``docs`` with ``_whole`` (fragments repeated as a whole) and ``_parts`` (fragments with
-    the windows repeated), null for texts that repeat nothing.
+    """The rows of ``docs`` as ``row``, with ``whole`` (fragments repeated as a whole) and ``parts``
+    (fragments with the windows repeated), null for texts that repeat nothing.
 
     Fragments are looked up by content, so rows that share an id may share these lists."""
     key = F.coalesce(F.col(id_col).cast("long"), text_key(F.col(text_col)))
@@ -233,10 +233,9 @@ def _with_fragments(docs: DataFrame, id_col: str, text_col: str, length: int) ->
         .mapInArrow(_contents(length), "fragment long, anchor long, copies long, content binary")
     parts = stored(_repeated_parts(stored(contents, "fragment-contents"), length, length // SHORTER), "repeated-parts")
     lists = hits.join(parts, "fragment").groupBy("id").agg(
-        F.collect_list(F.when(F.col("starts").isNull(), F.col("fragment"))).alias("_whole"),
-        F.collect_list(F.when(F.col("starts").isNotNull(), F.struct("fragment", "starts"))).alias("_parts"))
-    lists = stored(lists.withColumnRenamed("id", "_key"), "repeats-by-document")
-    return docs.withColumn("_key", key).join(lists, "_key", "left").drop("_key")
+        F.collect_list(F.when(F.col("starts").isNull(), F.col("fragment"))).alias("whole"),
+        F.collect_list(F.when(F.col("starts").isNotNull(), F.struct("fragment", "starts"))).alias("parts"))
+    return docs.select(F.struct("*").alias("row"), key.alias("id")).join(stored(lists, "repeats-by-document"), "id", "left").drop("id")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
@@ -253,10 +252,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return int(removed.sum()), int((removed & ~np.append(False, removed[:-1])).sum()), \
             np.frombuffer(text, np.uint8)[~removed].tobytes()
 
-    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     found = _with_fragments(docs.select(id_col, text_col), id_col, text_col, length)
-    return found.select(id_col, F.length(text).cast("long").alias("n_bytes"), cut(text, "_whole", "_parts").alias("_cut")) \
-        .select(id_col, "n_bytes", "_cut.*").withColumn("kept_sha256", F.sha2("kept", 256))
+    text = F.coalesce(F.col("row")[text_col], F.lit("")).cast("binary")
+    return found.select(F.col("row")[id_col].alias(id_col), F.length(text).cast("long").alias("n_bytes"), cut(text, "whole", "parts").alias("cut")) \
+        .select(id_col, "n_bytes", "cut.*").withColumn("kept_sha256", F.sha2("kept", 256))
 
 
 def clean_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
@@ -274,4 +273,4 @@ def clean_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return codes[~gone[char]].tobytes().decode()
 
     found = _with_fragments(docs, id_col, text_col, length)
-    return found.withColumn(text_col, cut(text_col, "_whole", "_parts")).select(docs.columns)
+    return found.select(*((cut(F.col("row")[c], "whole", "parts") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))

@@ -25,6 +25,6 @@ def text_key(text: str | Column) -> Column:
 def keep_rows(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose id and text are in ``chosen`` (``id``, ``text_key``),
     with all their columns.  Of rows that repeat both, one stays."""
-    keyed = docs.withColumns({"_id": F.struct(F.col(id_col)), "_key": text_key(F.col(text_col))})
-    chosen = chosen.select(F.struct(F.col("id").alias(id_col)).alias("_id"), F.col("text_key").alias("_key"))
-    return keyed.join(chosen, ["_id", "_key"], "left_semi").dropDuplicates(["_id", "_key"]).drop("_id", "_key")
+    keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col)).alias("id"), text_key(F.col(text_col)).alias("key"))
+    chosen = chosen.select(F.struct(F.col("id").alias(id_col)).alias("id"), F.col("text_key").alias("key"))
+    return keyed.join(chosen, ["id", "key"], "left_semi").dropDuplicates(["id", "key"]).select("row.*")

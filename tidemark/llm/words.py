@@ -29,7 +29,7 @@ def gather(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[np
 class WordIds:
     """Remembers the ids of up to about ``remember`` words; ``encode`` gives those of new words."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remember: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remember: int = 1_000_000):
         self.encode, self.remember = encode, remember
         self.clear()
 
