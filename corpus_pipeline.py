@@ -19,7 +19,8 @@ from tidemark.llm.rows import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.7, learned from the ``labels`` table."""
     model = toxicity.train(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.with_scores(docs, model, score_col="_score").where("_score < 0.7").drop("_score")
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return toxicity.with_scores(rows, model).where("score < 0.7").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
