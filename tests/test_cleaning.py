@@ -17,6 +17,7 @@ def one(spark, expr, value, dtype="string"):
 def test_names(spark):
     assert one(spark, C.clean_name, "  anne-marie o'neil ") == "Anne-Marie O'Neil"
     assert one(spark, C.clean_name, "ZEYNEP") == "Zeynep"
+    assert one(spark, C.clean_name, "ǆep-ǆ") == "Ǆep-Ǆ"
     assert one(spark, C.clean_name, "   ") is None
     assert one(spark, C.clean_name, None) is None
     # idempotent
@@ -124,6 +125,21 @@ def test_routing_edge_cases(spark, tmp_path):
     assert (recon.staging_count, recon.final_count, recon.rejected_count) == (8, 2, 6)
 
 
+def test_history_has_a_row_per_unchanged_period(spark):
+    aliases = spark.createDataFrame([("ankara", "Ankara", "TR")], "city_alias string, city_name string, country_code string")
+    rows = [_row(1, date="2025-01-01"), _row(2, date="2025-01-05"),                      # no change
+            _row(3, date="2025-01-09", price="300.00"), _row(4, date="2025-01-09"),     # the later row speaks for the day
+            _row(5, date="2025-02-01", price="300.00"), _row(6, date="2025-02-02", age="999"),  # a change; an invalid row
+            _row(7, date="2025-03-01"),                                                 # back to the first values
+            _row(8, email="x@y.co", date="2025-03-01")]
+    for order in (rows, rows[::-1]):
+        found = E.dimension_history(_staging(spark, order), aliases).collect()
+        assert sorted((r.email, r.valid_from, r.valid_to or dt.date.max, r.customer_segment, r.full_name) for r in found) == [
+            ("a@b.co", dt.date(2025, 1, 1), dt.date(2025, 2, 1), "Yeni", "Ali Veli"),
+            ("a@b.co", dt.date(2025, 2, 1), dt.date(2025, 3, 1), "Standart", "Ali Veli"),
+            ("a@b.co", dt.date(2025, 3, 1), dt.date.max, "Yeni", "Ali Veli"), ("x@y.co", dt.date(2025, 3, 1), dt.date.max, "Yeni", "Ali Veli")]
+
+
 def test_far_future_load_time(spark, tmp_path):
     aliases = spark.createDataFrame([("ankara", "Ankara", "TR")], "city_alias string, city_name string, country_code string")
     staging = _staging(spark, [_row(1), _row(2)]).withColumn("loaded_at", F.expr("timestamp'9999-12-31 23:59:59'"))

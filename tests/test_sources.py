@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tidemark.sources.csv_staging import ORDER_COLUMNS, read_csv_staging
+from tidemark.sources.csv_staging import ORDER_COLUMNS, append_plain_csv, read_csv_staging
 from tidemark.sources.dump_text import read_dump_text
 
 
@@ -51,3 +51,17 @@ def test_dump_text_wrong_field_count_fails(spark, tmp_path):
     from pyspark.sql.types import _parse_datatype_string
     with pytest.raises(Exception):
         read_dump_text(spark, str(tmp_path / "t"), _parse_datatype_string("a long, b long")).collect()
+
+
+def test_plain_files_append_with_continued_numbers(spark, tmp_path):
+    # made-up order lines; the second file has a line with a field too few
+    header = ",".join(f'"{c}"' for c in ORDER_COLUMNS)
+    files = {"a.csv": ['"x",,"","q\n,1",' + "," * 6 + " 5 "] * 2, "b.csv": ["1" + "," * 10, "1,2"], "c.csv": ["2" + "," * 10], "d.csv": []}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join([header, *lines]) + "\n")
+    load = lambda *names: append_plain_csv(spark, [(f"{tmp_path}/{n}", n if n != "c.csv" else None) for n in names], f"{tmp_path}/t").collect()
+    assert list(map(tuple, load("a.csv", "b.csv", "c.csv"))) == [("a.csv", 2, 2), ("b.csv", 0, 2), (None, 1, 3)]
+    assert list(map(tuple, load("d.csv", "a.csv"))) == [("d.csv", 0, 3), ("a.csv", 2, 5)]
+    rows = sorted(spark.read.parquet(f"{tmp_path}/t").collect())
+    assert [(r.staging_id, r.source_file) for r in rows] == [(1, "a.csv"), (2, "a.csv"), (3, None), (4, "a.csv"), (5, "a.csv")]
+    assert tuple(rows[0])[2:13] == ("x", None, "", "q\n,1") + (None,) * 6 + (" 5 ",)

@@ -32,11 +32,11 @@ def capitalize_words(c) -> Column:
     character that is neither a letter nor a digit.  ``initcap`` alone only starts
     words after a space, so a space is put after every such character, ``initcap``
     runs, and the added spaces are taken out again -- all JVM-side string
-    functions, no per-element lambdas.  (``initcap`` uses title case, which differs
-    from upper case only for the three Unicode digraph letters such as ``ǆ``.)
+    functions, no per-element lambdas.  ``initcap`` gives digraph letters such as ``ǆ``
+    a title case of their own, which becomes upper case.
     """
     spaced = F.regexp_replace(F.lower(col_(c)), r"([^\p{L}\p{N}])", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"([^\p{L}\p{N}]) ", "$1")
+    return F.translate(F.regexp_replace(F.initcap(spaced), r"([^\p{L}\p{N}]) ", "$1"), "ǅǈǋǲ", "ǄǇǊǱ")
 
 
 def capitalize_first(c) -> Column:

@@ -4,7 +4,7 @@ Links are rewired by alternating *large-star* and *small-star* steps: every node
 hands its larger (then its smaller) neighbours to the smallest node it knows, until
 each component is one star around its smallest node.  A chain of 10,000 links ends
 in about a dozen rounds.  Both steps are minimum aggregates, which combine map-side,
-and joins on the node, which AQE splits when one node holds many links.  Each round
+and joins on the node.  Each round
 is written to the checkpoint folder, so a lost executor costs one round at most.
 """
 
@@ -49,14 +49,16 @@ def connected_components(df: DataFrame, id_col: str, key_cols) -> DataFrame:
     """Per row: ``cluster_id`` (smallest id in its component) and ``cluster_size``.
 
     Rows sharing a non-NULL value in any one of ``key_cols`` are linked; links are
-    followed transitively.  Rows without keys are clusters of one.
+    followed transitively.  Rows without keys are clusters of one.  What is aggregated is
+    stored before it is joined, so that a key or cluster with many rows can be split.
     """
     def links(key: str) -> DataFrame:
         held = df.where(F.col(key).isNotNull()).select(F.col(id_col).alias("node"), F.col(key).alias("key"))
-        return held.join(held.groupBy("key").agg(F.min("node").alias("first")), "key").select("node", "first")
+        return held.join(held.groupBy("key").agg(F.min("node").alias("first")).checkpoint(), "key").select("node", "first")
 
+    checkpoint_root(df.sparkSession)
     roots = component_roots(reduce(DataFrame.unionByName, map(links, key_cols)), "node", "first")
     labels = df.select(F.col(id_col).alias("node")).join(roots, "node", "left") \
         .select("node", F.coalesce("root", "node").alias("cluster_id"))
-    sizes = labels.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    sizes = labels.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")).checkpoint()
     return labels.join(sizes, "cluster_id").select(F.col("node").alias(id_col), "cluster_id", "cluster_size")

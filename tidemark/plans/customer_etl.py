@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -331,6 +331,26 @@ def reconciliation(classified: DataFrame) -> DataFrame:
                           F.count("reject_reason").alias("rejected_count"))
 
 
+# ---------------------------------------------------------------- history
+
+HISTORY_COLUMNS = ("full_name", "city", "country_code", "age_group", "customer_segment")
+
+
+def dimension_history(staging: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One row per customer (cleaned email and phone) and period in which their details stayed
+    the same: ``valid_from`` the first order date, ``valid_to`` the next period's, NULL for the last.
+
+    Every order that breaks no field rule counts.  Of several on one day the highest staging id
+    speaks for the day, so a customer has at most one row per day before periods are formed.
+    """
+    cleaned = C.standardize_city(cleaned_fields(spread_if_narrow(staging.select(*STAGING_COLUMNS))), "city_raw", aliases) \
+        .where(reject_reason(duplicates=False).isNull())
+    days = cleaned.groupBy("email", "phone", "order_date").agg(F.max_by(F.struct(*HISTORY_COLUMNS), "staging_id").alias("_state"))
+    by_date = Window.partitionBy("email", "phone").orderBy("order_date")
+    starts = days.withColumn("_before", F.lag("_state").over(by_date)).where(~F.col("_state").eqNullSafe(F.col("_before")))
+    return starts.select("email", "phone", F.col("order_date").alias("valid_from"), F.lead("order_date").over(by_date).alias("valid_to"), "_state.*")
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -14,7 +14,7 @@ from ..functions import cleaning as C
 from ..operators.ordering import number_rows
 from ..session import configure, work_dir
 from ..sources.published import new_version, publish
-from ..sources.tables import read_table
+from ..sources.tables import read_table, write_table
 from . import customer_etl as E
 from . import profiling as P
 
@@ -177,6 +177,11 @@ def accepted_customer_summary(spark: SparkSession, source_dir: str) -> DataFrame
     return E.accepted_customer_summary(E.accepted_rows(_classified(spark, source_dir)))
 
 
+def customer_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order customer's details by the periods in which they stayed the same."""
+    return write_table(E.dimension_history(*_feed(spark, source_dir)), work_dir(spark, "customer_dimension_history") + "/customer_history")
+
+
 # ---- numbering
 
 def dense_row_ids(spark: SparkSession, source_dir: str, start: int = 1000) -> DataFrame:

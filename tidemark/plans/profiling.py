@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import cleaning as C
 from ..functions.text import digits_only, trim_spaces
+from ..session import checkpoint_root
 
 PROFILED_NULL_COLUMNS = ("city", "email", "first_name", "last_name", "order_date", "phone")
 
@@ -76,16 +77,17 @@ def reload_copies(staging: DataFrame) -> DataFrame:
     """Rows repeating an earlier-loaded row of the same file exactly.
 
     The earliest copy per (source_file, raw values) is found with a partial
-    aggregate (one row per distinct content), then joined back on the same
-    null-safe key; AQE splits a hot key on the probe side.
+    aggregate (one row per distinct content) and stored, then joined back on the
+    same null-safe key, so that AQE can split a hot key.
     """
+    checkpoint_root(staging.sparkSession)
     keys = ["source_file", *[f"{c}" for c in (
         "first_name_raw", "last_name_raw", "email_raw", "phone_raw", "age_raw", "city_raw",
         "country_raw", "order_date_raw", "product_id_raw", "quantity_raw", "unit_price_raw")]]
     order = F.struct(F.col("loaded_at").isNull(), F.col("loaded_at"), F.col("staging_id"))
     first = staging.groupBy(*keys).agg(
         F.min_by("staging_id", order).alias("first_staging_id"), F.count("*").alias("_n")
-    ).where(F.col("_n") > 1)
+    ).where(F.col("_n") > 1).checkpoint()
     cond = [staging[k].eqNullSafe(first[k]) for k in keys]
     joined = staging.join(first, cond, "inner")
     return joined.where(F.col("staging_id") != F.col("first_staging_id")).select(
