@@ -160,6 +160,14 @@ def test_near_values_brute_force(spark):
     assert got == want
 
 
+def test_near_values_are_never_broadcast(spark, capsys):
+    from tidemark.operators.near_duplicates import near_values
+
+    near_values(spark.createDataFrame([("abcd",), ("abce",)], "v string"), "v").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_long_chains_join_in_few_rounds(spark):
     n = 10_000
     df = spark.range(n).selectExpr("id", "cast(id div 2 as string) a", "cast((id + 1) div 2 as string) b")
