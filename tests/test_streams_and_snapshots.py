@@ -168,3 +168,23 @@ def test_daily_counts_stream_across_restarts_out_of_order(spark, tmp_path, mediu
                                        inventory, root)
     want = rental_daily_counts(current_rentals(rental), inventory)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_daily_counts_know_copies_registered_after_their_rentals(spark, tmp_path):
+    from tidemark.streaming.feeds import rental_day_counts_stream
+
+    at = dt.datetime(2026, 3, 1, 12)
+    schema = "rental_id long, rental_date timestamp, inventory_id long, customer_id long, return_date timestamp, staff_id long, last_update timestamp"
+    copies = spark.createDataFrame([(1, 5)], "inventory_id long, store_id long")
+
+    def count(name, rows, inventory):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "feed" / name))
+        feed = spark.readStream.schema(schema).parquet(str(tmp_path / "feed" / "*"))
+        return {tuple(r) for r in rental_day_counts_stream(spark, feed, inventory, str(tmp_path / "counts")).collect()}
+
+    day, next_day = at.date(), at.date() + dt.timedelta(days=1)
+    first = [(10, at, 1, 1, None, 1, at), (11, at, 2, 1, None, 1, at)]
+    assert count("a", first, copies) == {(5, day, 1, 0), (None, day, 1, 0)}
+    back = at + dt.timedelta(days=1)
+    later = copies.union(spark.createDataFrame([(2, 5)], copies.schema))
+    assert count("b", [(10, at, 1, 1, back, 1, back)], later) == {(5, day, 2, 0), (5, next_day, 0, 1)}

@@ -103,70 +103,25 @@ def staging_rejects(spark: SparkSession, staging: DataFrame, root: str) -> DataF
     return counts.groupBy("load_date", "reject_reason").agg(F.sum("row_count").cast("long").alias("row_count"))
 
 
-DELTA_SCHEMA = "store_id long, day_num int, started long, returned long"
-DAY_STATE_SCHEMA = "version_us long, store_id long, start_day int, return_day int"
-
-
-def _rental_day_deltas(key, batches, state):
-    """Per rental: when a newer version arrives, emit count changes (+1/−1) for the
-    days its start and return move between; older versions change nothing."""
-    import pandas as pd
-
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.loc[rows["version_us"].idxmax()]
-
-    def val(x):
-        return None if pd.isna(x) else int(x)
-
-    new = (int(best["version_us"]), val(best["store_id"]), val(best["start_day"]), val(best["return_day"]))
-    old = state.get if state.exists else None
-    if old is not None and new[0] <= old[0]:
-        return
-    out = []
-    if old is None:
-        out.append((new[1], new[2], 1, 0))
-        if new[3] is not None:
-            out.append((new[1], new[3], 0, 1))
-    else:
-        if (old[1], old[2]) != (new[1], new[2]):
-            out += [(old[1], old[2], -1, 0), (new[1], new[2], 1, 0)]
-        if (old[1], old[3]) != (new[1], new[3]):
-            if old[3] is not None:
-                out.append((old[1], old[3], 0, -1))
-            if new[3] is not None:
-                out.append((new[1], new[3], 0, 1))
-    state.update(new)
-    if out:
-        yield pd.DataFrame(out, columns=["store_id", "day_num", "started", "returned"]).astype(
-            {"store_id": "Int64", "day_num": "Int32", "started": "int64", "returned": "int64"})
-
-
 def rental_day_counts_stream(spark: SparkSession, feed: DataFrame, inventory: DataFrame, root: str) -> DataFrame:
-    """Per (store, day) counts of rentals started and returned, kept incrementally.
+    """Per (store, day) counts of rentals started and returned, kept from a streaming feed.
 
-    Each rental's current version lives in the state store (keyed by rental_id);
-    a newer version moves the rental's start and return between days by emitting
-    +1/−1 deltas, an older or repeated row emits nothing.  Deltas are written per
-    micro-batch and summed on read, so a restart neither loses nor double counts.
+    A streaming aggregate keeps each rental's newest version in the state store and emits the
+    rentals that a micro-batch changed; an older or repeated row changes nothing.  A rental
+    counts by the newest version emitted, so a later version moves its start and return
+    between days and a restart neither loses nor double counts.  The store is looked up when
+    the counts are read, so a copy may enter the inventory after its rentals.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    store = inventory.select("inventory_id", "store_id")
-    epoch = F.lit("1970-01-01").cast("date")
-    rows = feed.join(store, "inventory_id", "left").select(
-        "rental_id",
-        F.unix_micros(F.col("last_update").cast("timestamp")).alias("version_us"),
-        "store_id",
-        F.datediff(F.to_date("rental_date"), epoch).alias("start_day"),
-        F.datediff(F.to_date("return_date"), epoch).alias("return_day"),
-    )
-    deltas = rows.groupBy("rental_id").applyInPandasWithState(
-        _rental_day_deltas, DELTA_SCHEMA, DAY_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    run_until_caught_up(deltas.writeStream.outputMode("append")
-                        .option("checkpointLocation", f"{root}/_checkpoint")
-                        .foreachBatch(batch_writer(f"{root}/deltas")))
-    d = read_batches(spark, f"{root}/deltas")
-    sums = d.groupBy("store_id", "day_num").agg(F.sum("started").alias("started"), F.sum("returned").alias("returned"))
-    return sums.where((F.col("started") > 0) | (F.col("returned") > 0)).select(
-        "store_id", F.date_add(epoch, F.col("day_num")).alias("day"),
-        F.col("started").cast("long"), F.col("returned").cast("long"))
+    days = F.struct("inventory_id", F.to_date("rental_date").alias("start_day"), F.to_date("return_date").alias("return_day"))
+    newest = feed.groupBy("rental_id").agg(F.max_by(days, "last_update").alias("r"), F.max("last_update").alias("last_update"))
+    run_until_caught_up(newest.writeStream.outputMode("update")
+                        .option("checkpointLocation", f"{root}/_rentals_checkpoint")
+                        .foreachBatch(batch_writer(f"{root}/rentals", lambda df, _: df.select("rental_id", "last_update", "r.*"))))
+    rentals = latest_per_key(read_batches(spark, f"{root}/rentals").drop("batch_id"), "rental_id", "last_update")
+    started = F.struct(F.col("start_day").alias("day"), F.lit(1).alias("started"), F.lit(0).alias("returned"))
+    returned = F.struct(F.col("return_day").alias("day"), F.lit(0).alias("started"), F.lit(1).alias("returned"))
+    by_copy = rentals.select("inventory_id", F.explode(F.array(started, returned)).alias("e")).select("inventory_id", "e.*") \
+        .where("started = 1 or day is not null").groupBy("inventory_id", "day").agg(
+            F.sum("started").alias("started"), F.sum("returned").alias("returned"))
+    return by_copy.join(inventory.select("inventory_id", "store_id"), "inventory_id", "left").groupBy("store_id", "day").agg(
+        F.sum("started").alias("started"), F.sum("returned").alias("returned"))
