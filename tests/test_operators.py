@@ -184,3 +184,17 @@ def test_near_contacts_keep_short_values_and_every_match(spark):
         .selectExpr("*", "'Ann' first_name_raw", "'Lee' last_name_raw")
     got = {(r.staging_id, r.near_staging_id) for r in fuzzy_duplicates(df).collect()}
     assert got == {(a, b) for a in (1, 2, 3) for b in (1, 2, 3) if a != b}
+
+
+def test_tasks_get_a_bounded_number_of_keys(spark):
+    from tidemark.session import configure
+
+    least = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+    configure(spark)
+    spark.conf.set(least, "1")
+    try:
+        keys = spark.range(3_000_000).groupBy("id").count().select(F.spark_partition_id().alias("task"))
+        held = [r["count"] for r in keys.groupBy("task").count().collect()]
+    finally:
+        spark.conf.unset(least)
+    assert sum(held) == 3_000_000 and max(held) < 2_000_000

@@ -74,7 +74,8 @@ def _db(spark: SparkSession, source_dir: str, names=RENTAL_TABLES) -> dict[str,
 def unique_violations(db: dict[str, DataFrame]) -> DataFrame:
     """Key violations of every table in ``db`` (rental keys on current rentals)."""
     out = None
-    cur = current_rentals(db["rental"]) if "rental" in db else None
+    rental_columns = [c for table, key in UNIQUE_KEYS if table == "rental" for c in key]
+    cur = current_rentals(db["rental"], list(dict.fromkeys(rental_columns))) if "rental" in db else None
     for table, key in UNIQUE_KEYS:
         if table not in db:
             continue
