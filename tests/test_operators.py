@@ -198,3 +198,23 @@ def test_tasks_get_a_bounded_number_of_keys(spark):
     finally:
         spark.conf.unset(least)
     assert sum(held) == 3_000_000 and max(held) < 2_000_000
+
+
+def test_integrity_report_starts_with_more_partitions_for_larger_tables(spark, small_dir, monkeypatch):
+    from tidemark import session
+    from tidemark.plans.maintenance import integrity_report
+
+    integrity_report(spark, small_dir)
+    few = session.shuffle_partitions(spark)
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 1000)
+    try:
+        integrity_report(spark, small_dir)
+        assert session.shuffle_partitions(spark) > few
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionNum", "1")
+        session.size_shuffles(spark, 16_000)
+        keys = spark.range(3_000_000).groupBy("id").count().select(F.spark_partition_id().alias("task"))
+        held = [r["count"] for r in keys.groupBy("task").count().collect()]
+        assert sum(held) == 3_000_000 and max(held) < 750_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionNum")
+        spark.conf.unset(session.INITIAL_PARTITIONS)

@@ -15,7 +15,7 @@ from ..operators import integrity as I
 from ..operators.search import search_lookup, search_vectors
 from ..session import configure, work_dir
 from ..sources.published import new_version, publish
-from ..sources.tables import FEED_TABLES, RENTAL_TABLES, read_tables, write_table
+from ..sources.tables import FEED_TABLES, RENTAL_TABLES, read_sized_tables, write_table
 from .rental import current_rentals
 
 #: Columns that identify a row in violation reports.
@@ -68,7 +68,7 @@ FOREIGN_KEYS = [
 
 def _db(spark: SparkSession, source_dir: str, names=RENTAL_TABLES) -> dict[str, DataFrame]:
     configure(spark)
-    return read_tables(spark, source_dir, names)
+    return read_sized_tables(spark, source_dir, names)
 
 
 def unique_violations(db: dict[str, DataFrame]) -> DataFrame:
