@@ -102,3 +102,24 @@ def test_staff_renumbering_is_blocked_by_rentals(spark, tmp_path, read):
     assert sorted(r.staff_id for r in read(1, "staff").collect()) == [-2, 1, 3]
     assert sorted(map(tuple, read(1, "store").collect())) == [(1, -2), (2, 1)]
     assert sorted(r.staff_id for r in read(1, "payment").collect()) == [-2, -2, 1]
+
+
+def test_entries_of_one_account_are_summed_in_several_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans.timelines import entries_of_renters
+
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        entries = spark.range(10_000).selectExpr("if(id < 9000, 1L, 2L) customer_id", "id entry_id", "id entry_time")
+        renter = spark.createDataFrame([(1,), (3,)], "customer_id long")
+        moments = entries_of_renters(entries, renter).groupBy("customer_id", "entry_time").count()
+        held = [r["count"] for r in moments.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(held) == 9_000 and max(held) < 4_500
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
