@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.dump_text import read_dump_text
-from ..sources.tables import write_table
+from ..session import size_shuffles
+from ..sources.tables import path_size_bytes, write_table
 from .maintenance import reference_violations, unique_violations
 
 
@@ -20,6 +21,7 @@ def load_dump(spark: SparkSession, dump_dir: str, schemas: dict[str, T.StructTyp
     to ``<out_dir>/<table>`` and return per table: row_count, unique_violations,
     orphan_rows."""
     db = {t: write_table(read_dump_text(spark, f"{dump_dir}/{t}", s), f"{out_dir}/{t}") for t, s in schemas.items()}
+    size_shuffles(spark, sum(path_size_bytes(spark, f"{out_dir}/{t}") for t in schemas))
     uniq = unique_violations(db).groupBy("table_name").agg(F.count("*").alias("unique_violations"))
     refs = reference_violations(db).groupBy("table_name").agg(F.count("*").alias("orphan_rows"))
     counts = None
